@@ -80,3 +80,31 @@ def late_rows(log: DataFrame, max_lag_days: int = 2) -> DataFrame:
     return log.select("record_id", "day", "created_at", lag.alias("lag_days")).where(
         F.col("lag_days") > max_lag_days
     )
+
+
+# DuckDB statements of the audits (reference results for tests).
+LOG_QUALITY_CHECKS_SQL = """
+WITH l AS (
+  SELECT p.*, c.fault_code AS known FROM production_log p LEFT JOIN fault_codes c ON p.fault_code = c.fault_code
+)
+SELECT record_id, 'bad_measure' AS rule FROM l
+WHERE downtime IS NULL OR quantity IS NULL OR scrap IS NULL OR isnan(downtime) OR isnan(quantity) OR isnan(scrap)
+   OR isinf(downtime) OR isinf(quantity) OR isinf(scrap) OR downtime < 0 OR quantity < 0 OR scrap < 0
+UNION ALL SELECT record_id, 'scrap_above_quantity' FROM l WHERE scrap > quantity
+UNION ALL SELECT record_id, 'unknown_fault_code' FROM l
+WHERE fault_code IS NOT NULL AND fault_code <> '' AND fault_code <> 'N/A' AND known IS NULL
+UNION ALL SELECT record_id, 'week_mismatch' FROM l WHERE week IS NULL OR week <> weekofyear(day)
+"""
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT MIN(record_id) AS first_record_id, COUNT(*)::BIGINT AS copies, list(record_id ORDER BY record_id) AS record_ids,
+       MIN(created_at) AS first_created_at, MAX(created_at) AS last_created_at
+FROM production_log
+GROUP BY day, week, line, machine, machine_type, operator, fault_code, fault_category, iso_category,
+         department, fault_description, downtime, product, quantity, scrap
+HAVING COUNT(*) >= 2
+"""
+LATE_ROWS_SQL = """
+SELECT record_id, day, created_at, datediff('day', day, CAST(timezone('UTC', created_at) AS DATE))::INTEGER AS lag_days
+FROM production_log
+WHERE datediff('day', day, CAST(timezone('UTC', created_at) AS DATE)) > 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oeekit.config import DEFAULT_CONFIG, OeeConfig
 from oeekit.functions.columns import iso_week, iso_year
-from oeekit.operators.oee import RATIOS, mean_ratios
+from oeekit.operators.oee import RATIOS, mean_ratios, with_grain
 
 
 def oee_by_day(grain: DataFrame) -> DataFrame:
@@ -99,3 +99,52 @@ def wide(long_df: DataFrame, row_key: str, column_key: str, value: str, column_v
     grouped = long_df.groupBy(row_key)
     pivoted = grouped.pivot(column_key, column_values) if column_values is not None else grouped.pivot(column_key)
     return pivoted.agg(F.first(value))
+
+
+# DuckDB statements of the rollups (reference results for tests); `grain` is the grain CTE.
+OEE_BY_DAY_SQL = with_grain(
+    "SELECT day, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance, "
+    "AVG(quality) AS quality FROM grain GROUP BY day"
+)
+OEE_BY_MACHINE_SQL = with_grain(
+    "SELECT machine, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance, "
+    "AVG(quality) AS quality, COUNT(*) AS grain_rows FROM grain GROUP BY machine"
+)
+OEE_BY_PRODUCT_SQL = with_grain(
+    "SELECT product, AVG(oee) AS oee, 100 * AVG(oee) >= 60 AS meets_floor FROM grain GROUP BY product"
+)
+OEE_BY_OPERATOR_SQL = with_grain(
+    "SELECT operator, AVG(oee) AS oee, 100 * AVG(oee) >= 60 AS meets_floor FROM grain GROUP BY operator"
+)
+OPERATOR_PROFILE_SQL = with_grain(
+    """
+SELECT operator, 'oee' AS factor, 100 * AVG(oee) AS pct FROM grain GROUP BY operator
+UNION ALL SELECT operator, 'availability', 100 * AVG(availability) FROM grain GROUP BY operator
+UNION ALL SELECT operator, 'performance', 100 * AVG(performance) FROM grain GROUP BY operator
+UNION ALL SELECT operator, 'quality', 100 * AVG(quality) FROM grain GROUP BY operator
+"""
+)
+OEE_MACHINE_WEEK_SQL = with_grain(
+    "SELECT machine, NULL::INTEGER AS iso_year, weekofyear(day)::INTEGER AS week, AVG(oee) AS oee "
+    "FROM grain GROUP BY machine, weekofyear(day)"
+)
+OEE_PRODUCT_DAY_SQL = with_grain("SELECT product, day, AVG(oee) AS oee FROM grain GROUP BY product, day")
+OEE_BY_LINE_SQL = with_grain(
+    "SELECT line, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance, "
+    "AVG(quality) AS quality, COUNT(DISTINCT machine) AS machines FROM grain GROUP BY line"
+)
+OPERATOR_PRODUCT_OEE_SQL = with_grain(
+    "SELECT operator, product, AVG(oee) AS oee, COUNT(*) AS grain_rows FROM grain GROUP BY operator, product"
+)
+OEE_MACHINE_DAY_SQL = with_grain(
+    "SELECT machine, day, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance, "
+    "AVG(quality) AS quality FROM grain GROUP BY machine, day"
+)
+PERIOD_REPORT_DAILY_SQL = with_grain(
+    """
+SELECT day, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance,
+       AVG(quality) AS quality,
+       CASE WHEN AVG(oee) >= 0.8 THEN 'good' WHEN AVG(oee) >= 0.6 THEN 'fair' ELSE 'poor' END AS band
+FROM grain GROUP BY day
+"""
+)

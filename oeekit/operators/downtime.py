@@ -198,3 +198,85 @@ def stoppage_streaks(log: DataFrame) -> DataFrame:
             "downtime",
         )
     )
+
+
+# DuckDB statements of the downtime views (reference results for tests).
+DOWNTIME_BY_CATEGORY_SQL = """
+WITH s AS (SELECT fault_category, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+           FROM production_log WHERE fault_category IS NOT NULL GROUP BY fault_category)
+SELECT fault_category, downtime,
+       CASE WHEN SUM(downtime) OVER () = 0 THEN NULL ELSE downtime / SUM(downtime) OVER () END AS share
+FROM s
+"""
+DOWNTIME_BY_DEPARTMENT_SQL = """
+SELECT department, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+FROM production_log WHERE department IS NOT NULL GROUP BY department
+"""
+DOWNTIME_BY_DAY_CATEGORY_SQL = """
+SELECT day, fault_category, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+FROM production_log WHERE fault_category IS NOT NULL GROUP BY day, fault_category
+"""
+DOWNTIME_BY_MACHINE_TYPE_SQL = """
+SELECT machine_type, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime,
+       COUNT(*) FILTER (WHERE downtime > 0)::BIGINT AS incidents, COUNT(DISTINCT machine)::BIGINT AS machines
+FROM production_log WHERE machine_type IS NOT NULL GROUP BY machine_type
+"""
+DOWNTIME_BY_WEEK_CATEGORY_SQL = """
+SELECT isoyear(day)::INTEGER AS iso_year, weekofyear(day)::INTEGER AS week, fault_category,
+       SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+FROM production_log WHERE fault_category IS NOT NULL GROUP BY 1, 2, 3
+"""
+DOWNTIME_BREACH_DAYS_SQL = """
+SELECT day, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime FROM production_log GROUP BY day
+HAVING SUM(COALESCE(downtime, 0)) > 120
+"""
+DOWNTIME_PARETO_SQL = """
+WITH g AS (
+  SELECT fault_code, fault_description, fault_category, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime,
+         COUNT(downtime)::BIGINT AS occurrences
+  FROM production_log
+  WHERE fault_code IS NOT NULL AND fault_description IS NOT NULL AND fault_category IS NOT NULL
+  GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, ROW_NUMBER() OVER w AS rank, SUM(downtime) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         SUM(downtime) OVER () AS total
+  FROM g WINDOW w AS (ORDER BY downtime DESC, fault_code, fault_description, fault_category)
+)
+SELECT rank::BIGINT AS rank, fault_code, fault_description, fault_category, downtime, occurrences,
+       CASE WHEN total = 0 THEN NULL ELSE 100 * running / total END AS cumulative_pct
+FROM r
+"""
+DOWNTIME_PARETO_BY_MACHINE_SQL = """
+WITH g AS (
+  SELECT machine, fault_code, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime, COUNT(*)::BIGINT AS occurrences
+  FROM production_log WHERE machine IS NOT NULL AND fault_code IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, ROW_NUMBER() OVER w AS rank,
+         SUM(downtime) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         SUM(downtime) OVER (PARTITION BY machine) AS total
+  FROM g WINDOW w AS (PARTITION BY machine ORDER BY downtime DESC, fault_code)
+)
+SELECT machine, fault_code, rank::BIGINT AS rank, downtime, occurrences,
+       CASE WHEN total = 0 THEN NULL ELSE 100 * running / total END AS cumulative_pct
+FROM r
+"""
+TOP_FAULTS_PER_MACHINE_SQL = """
+WITH g AS (
+  SELECT machine, fault_code, SUM(downtime)::DOUBLE AS downtime, COUNT(*)::BIGINT AS stops
+  FROM production_log WHERE machine IS NOT NULL AND fault_code IS NOT NULL AND downtime > 0 GROUP BY 1, 2
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY machine ORDER BY downtime DESC, fault_code)::INTEGER AS rank FROM g
+)
+SELECT machine, rank, fault_code, downtime, stops FROM r WHERE rank <= 3
+"""
+STOPPAGE_STREAKS_SQL = """
+WITH d AS (
+  SELECT machine, day, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+  FROM production_log WHERE machine IS NOT NULL GROUP BY 1, 2 HAVING SUM(COALESCE(downtime, 0)) > 0
+), i AS (
+  SELECT *, day - (ROW_NUMBER() OVER (PARTITION BY machine ORDER BY day))::INTEGER AS run FROM d
+)
+SELECT machine, MIN(day) AS start_day, MAX(day) AS end_day, (MAX(day) - MIN(day) + 1)::INTEGER AS days,
+       SUM(downtime) AS downtime
+FROM i GROUP BY machine, run
+"""

@@ -111,3 +111,38 @@ def enrich_log_faults(log: DataFrame, catalogue: DataFrame) -> DataFrame:
         fill("iso_category", "_iso"),
         fill("department", "_department"),
     )
+
+
+# DuckDB statements of entry checks and fault enrichment (reference results for tests).
+ENRICH_LOG_FAULTS_SQL = """
+SELECT p.record_id, p.fault_code,
+       CASE WHEN c.fault_code IS NOT NULL AND (p.fault_category IS NULL OR p.fault_category = 'N/A')
+            THEN c.fault_category ELSE p.fault_category END AS fault_category,
+       CASE WHEN c.fault_code IS NOT NULL AND (p.iso_category IS NULL OR p.iso_category = 'N/A')
+            THEN c.iso_category ELSE p.iso_category END AS iso_category,
+       CASE WHEN c.fault_code IS NOT NULL AND (p.department IS NULL OR p.department = 'N/A')
+            THEN c.department ELSE p.department END AS department
+FROM production_log p LEFT JOIN fault_codes c ON p.fault_code = c.fault_code
+"""
+_JUDGED_ENTRIES = """
+WITH j AS (
+  SELECT e.*, c.fault_code AS known, c.fault_category AS c_category, c.iso_category AS c_iso,
+         c.department AS c_department, c.fault_description AS c_description,
+         CASE WHEN e.quantity < 0 OR e.scrap < 0 OR e.downtime < 0 THEN 'negative_measure'
+              WHEN e.scrap > e.quantity THEN 'scrap_above_quantity'
+              WHEN c.fault_code IS NULL THEN 'unknown_fault_code' END AS reason
+  FROM manual_entries e LEFT JOIN fault_codes c ON e.fault_code = c.fault_code
+)
+"""
+APPEND_MANUAL_ENTRIES_SQL = (
+    _JUDGED_ENTRIES
+    + """
+SELECT entry_id, day, weekofyear(day)::INTEGER AS week, line, machine, 'N/A' AS machine_type, operator, product,
+       fault_code, c_category AS fault_category, c_iso AS iso_category, c_department AS department,
+       CASE WHEN fault_description IS NULL OR fault_description = '' THEN c_description ELSE fault_description END
+         AS fault_description,
+       downtime::DOUBLE AS downtime, quantity::DOUBLE AS quantity, scrap::DOUBLE AS scrap
+FROM j WHERE reason IS NULL
+"""
+)
+MANUAL_ENTRY_REJECTS_SQL = _JUDGED_ENTRIES + "SELECT entry_id, reason FROM j WHERE reason IS NOT NULL"

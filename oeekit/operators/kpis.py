@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from oeekit.config import DEFAULT_CONFIG, OeeConfig
 from oeekit.functions.columns import dpmo, ratio_or_zero, sigma_level
-from oeekit.operators.oee import LOSSES, RATIOS, grain_with_flag
+from oeekit.operators.oee import LOSSES, RATIOS, grain_with_flag, with_grain
 
 KPI_COLUMNS = [
     "oee",
@@ -162,3 +162,90 @@ def six_sigma_by_product(log: DataFrame) -> DataFrame:
     return sums.withColumn("dpmo", dpmo(F.col("scrap"), F.col("quantity"))).withColumn(
         "sigma", sigma_level(F.col("dpmo"))
     )
+
+
+def _kpi_sql(by: str, where: str, select_by: str) -> str:
+    # Grain means per group plus totals over every log row of the group (DuckDB).
+    group = f"GROUP BY {by}" if by else ""
+    grain_filter = f"WHERE {where}" if where else ""
+    log_filter = f"WHERE {where}" if where else ""
+    join = f"USING ({by})" if by else "ON TRUE"
+    return with_grain(
+        f"""
+, means AS (
+  SELECT {by + ',' if by else ''}
+         AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance,
+         AVG(quality) AS quality, AVG(availability_loss) AS availability_loss,
+         AVG(performance_loss) AS performance_loss, AVG(quality_loss) AS quality_loss
+  FROM (SELECT *, {select_by} FROM grain) g {grain_filter} {group}
+), totals AS (
+  SELECT {by + ',' if by else ''}
+         SUM(COALESCE(quantity, 0))::DOUBLE AS total_quantity,
+         SUM(COALESCE(scrap, 0))::DOUBLE AS total_scrap,
+         SUM(COALESCE(downtime, 0))::DOUBLE AS total_downtime,
+         COUNT(*) FILTER (WHERE downtime > 0)::BIGINT AS incidents,
+         GREATEST(1, COUNT(DISTINCT day))::BIGINT AS days,
+         COUNT(*) AS n
+  FROM (SELECT *, {select_by} FROM production_log) l {log_filter} {group}
+), k AS (
+  SELECT {by + ',' if by else ''}
+         COALESCE(m.oee, 0) AS oee, COALESCE(m.availability, 0) AS availability,
+         COALESCE(m.performance, 0) AS performance, COALESCE(m.quality, 0) AS quality,
+         COALESCE(m.availability_loss, 0) AS availability_loss,
+         COALESCE(m.performance_loss, 0) AS performance_loss,
+         COALESCE(m.quality_loss, 0) AS quality_loss,
+         t.total_quantity, t.total_scrap, t.total_downtime, t.incidents, t.days,
+         GREATEST(0::DOUBLE, t.days * 480::DOUBLE - t.total_downtime) AS uptime
+  FROM totals t LEFT JOIN means m {join}
+  WHERE t.n > 0
+), d AS (
+  SELECT *,
+         CASE WHEN total_quantity = 0 THEN 0::DOUBLE ELSE 100 * total_scrap / total_quantity END AS scrap_pct,
+         CASE WHEN incidents = 0 THEN 0::DOUBLE ELSE uptime / incidents END AS mtbf,
+         CASE WHEN incidents = 0 THEN 0::DOUBLE ELSE total_downtime / incidents END AS mttr,
+         incidents / days::DOUBLE AS failures_per_day,
+         GREATEST(0::DOUBLE, total_quantity - total_scrap) / GREATEST(0.001::DOUBLE, uptime / 60) AS good_per_hour,
+         1000000 * total_scrap / GREATEST(1::DOUBLE, total_quantity) AS dpmo
+  FROM k
+)
+SELECT *,
+       CASE WHEN 29.37 - 2.221 * LN(GREATEST(1::DOUBLE, dpmo)) < 0 THEN 0::DOUBLE
+            ELSE LEAST(GREATEST(0.8406 + SQRT(29.37 - 2.221 * LN(GREATEST(1::DOUBLE, dpmo))), 0::DOUBLE), 6::DOUBLE)
+       END AS sigma
+FROM d
+"""
+    )
+
+
+_KPI_LIST = ", ".join(KPI_COLUMNS)
+_GROUP_KPI_LIST = ", ".join(GROUP_KPI_COLUMNS)
+
+# DuckDB statements of the KPI records (reference results for tests).
+KPI_SUMMARY_SQL = f"SELECT {_KPI_LIST} FROM ({_kpi_sql('', '', '1 AS one')})"
+KPI_BY_MONTH_SQL = f"SELECT month, {_GROUP_KPI_LIST} FROM ({_kpi_sql('month', '', "date_trunc('month', day)::DATE AS month")})"
+KPI_BY_MACHINE_SQL = f"SELECT machine, {_GROUP_KPI_LIST} FROM ({_kpi_sql('machine', 'machine IS NOT NULL', '1 AS one')})"
+LOSS_WATERFALL_SQL = f"""
+SELECT * FROM (
+  SELECT 1 AS step, 'planned' AS name, 480::DOUBLE AS minutes FROM ({KPI_SUMMARY_SQL})
+  UNION ALL SELECT 2, 'availability_loss', -availability_loss FROM ({KPI_SUMMARY_SQL})
+  UNION ALL SELECT 3, 'performance_loss', -performance_loss FROM ({KPI_SUMMARY_SQL})
+  UNION ALL SELECT 4, 'quality_loss', -quality_loss FROM ({KPI_SUMMARY_SQL})
+  UNION ALL SELECT 5, 'useful', 480 - availability_loss - performance_loss - quality_loss FROM ({KPI_SUMMARY_SQL})
+)
+"""
+OEE_TARGET_GAP_SQL = f"""
+SELECT 100 * oee AS oee_pct, 80::DOUBLE AS target_pct, 100 * oee - 80 AS gap_points,
+       CASE WHEN 100 * oee < 60 THEN 'low' WHEN 100 * oee < 80 THEN 'medium' ELSE 'high' END AS band,
+       100 * oee < 60 AS below_floor
+FROM ({KPI_SUMMARY_SQL})
+"""
+SIX_SIGMA_BY_PRODUCT_SQL = """
+WITH s AS (
+  SELECT product, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity, SUM(COALESCE(scrap, 0))::DOUBLE AS scrap
+  FROM production_log WHERE product IS NOT NULL GROUP BY product
+), d AS (SELECT *, 1000000 * scrap / GREATEST(1::DOUBLE, quantity) AS dpmo FROM s)
+SELECT *, CASE WHEN 29.37 - 2.221 * LN(GREATEST(1::DOUBLE, dpmo)) < 0 THEN 0::DOUBLE
+               ELSE LEAST(GREATEST(0.8406 + SQRT(29.37 - 2.221 * LN(GREATEST(1::DOUBLE, dpmo))), 0::DOUBLE), 6::DOUBLE)
+          END AS sigma
+FROM d
+"""

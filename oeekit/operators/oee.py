@@ -121,3 +121,45 @@ def mean_ratios(grain: DataFrame, keys: list[str], ratios: list[str] = RATIOS) -
     """Plain (unweighted) means of grain ratios per key, with the number of grain rows."""
     aggs = [F.avg(r).alias(r) for r in ratios] + [F.count(F.lit(1)).alias("grain_rows")]
     return grain.groupBy(*keys).agg(*aggs)
+
+
+# DuckDB statement of the grain over a `production_log` view: the reference result the
+# Spark plan is tested against. Other statements build on it as a `grain` CTE.
+OEE_GRAIN_SQL = """
+WITH sums AS (
+  SELECT day, line, machine, product, operator,
+         SUM(COALESCE(downtime, 0))::DOUBLE AS downtime,
+         SUM(COALESCE(quantity, 0))::DOUBLE AS quantity,
+         SUM(COALESCE(scrap, 0))::DOUBLE AS scrap,
+         COUNT(*) FILTER (WHERE downtime > 0)::BIGINT AS incidents
+  FROM production_log
+  WHERE day IS NOT NULL AND line IS NOT NULL AND machine IS NOT NULL
+    AND product IS NOT NULL AND operator IS NOT NULL
+  GROUP BY day, line, machine, product, operator
+), run AS (
+  SELECT *, GREATEST(0::DOUBLE, 480::DOUBLE - downtime) AS run_time FROM sums
+), factors AS (
+  SELECT *,
+         LEAST(GREATEST(run_time / 480::DOUBLE, 0::DOUBLE), 1::DOUBLE) AS availability,
+         LEAST(GREATEST(quantity / 50::DOUBLE / GREATEST(1::DOUBLE, run_time), 0::DOUBLE), 1::DOUBLE) AS performance,
+         GREATEST(0::DOUBLE, quantity - scrap) AS good
+  FROM run
+), q AS (
+  SELECT *, CASE WHEN quantity > 0 THEN LEAST(GREATEST(good / quantity, 0::DOUBLE), 1::DOUBLE)
+                 ELSE 1::DOUBLE END AS quality
+  FROM factors
+), o AS (
+  SELECT *, LEAST(GREATEST(availability * performance * quality, 0::DOUBLE), 1::DOUBLE) AS oee FROM q
+)
+SELECT day, line, machine, product, operator, downtime, quantity, scrap, incidents, run_time,
+       availability, performance, good, quality, oee,
+       (1 - availability) * 480::DOUBLE AS availability_loss,
+       availability * (1 - performance) * 480::DOUBLE AS performance_loss,
+       availability * performance * (1 - quality) * 480::DOUBLE AS quality_loss
+FROM o
+"""
+
+
+def with_grain(select_sql: str) -> str:
+    """A DuckDB statement that can read the grain as `grain`."""
+    return f"WITH grain AS ({OEE_GRAIN_SQL})\n{select_sql}"

@@ -59,3 +59,36 @@ def scrap_by_product(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFra
 def scrap_by_machine(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scrap rate per machine, flagged when strictly above the ceiling."""
     return _flagged(log, "machine", cfg)
+
+
+# DuckDB statements of the output views (reference results for tests).
+OUTPUT_BY_DAY_SQL = """
+WITH s AS (SELECT day, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity, SUM(COALESCE(scrap, 0))::DOUBLE AS scrap
+           FROM production_log GROUP BY day)
+SELECT day, quantity, scrap, quantity - scrap AS good,
+       CASE WHEN quantity = 0 THEN 0::DOUBLE ELSE 100 * scrap / quantity END AS scrap_pct, 24000::DOUBLE AS capacity
+FROM s
+"""
+OUTPUT_BY_DAY_LINE_SQL = """
+SELECT day, line, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity
+FROM production_log WHERE line IS NOT NULL GROUP BY day, line
+"""
+SCRAP_BY_DAY_SQL = """
+WITH s AS (SELECT day, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity, SUM(COALESCE(scrap, 0))::DOUBLE AS scrap
+           FROM production_log GROUP BY day),
+p AS (SELECT day, CASE WHEN quantity = 0 THEN 0::DOUBLE ELSE 100 * scrap / quantity END AS scrap_pct FROM s)
+SELECT day, scrap_pct, scrap_pct > 3 AS above_ceiling FROM p
+"""
+
+
+def _scrap_by_sql(key: str) -> str:
+    return f"""
+WITH s AS (SELECT {key}, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity, SUM(COALESCE(scrap, 0))::DOUBLE AS scrap
+           FROM production_log WHERE {key} IS NOT NULL GROUP BY {key}),
+p AS (SELECT *, CASE WHEN quantity = 0 THEN 0::DOUBLE ELSE 100 * scrap / quantity END AS scrap_pct FROM s)
+SELECT {key}, quantity, scrap, scrap_pct, scrap_pct > 3 AS above_ceiling FROM p
+"""
+
+
+SCRAP_BY_PRODUCT_SQL = _scrap_by_sql("product")
+SCRAP_BY_MACHINE_SQL = _scrap_by_sql("machine")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oeekit.operators.breakdowns import oee_by_machine
+from oeekit.operators.oee import with_grain
 
 # Means that agree to 9 decimals count as a tie; ties go to the smaller machine code.
 _TIE_DECIMALS = 9
@@ -42,3 +43,20 @@ def worst_machines(grain: DataFrame, k: int = 3) -> DataFrame:
         "oee",
         (F.col("oee") < 0.6).alias("below_floor"),
     )
+
+
+# DuckDB statements of the rankings (reference results for tests).
+_RANKED_MACHINES = """
+, means AS (SELECT machine, AVG(oee) AS oee FROM grain GROUP BY machine)
+, ranked AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY ROUND(oee, 9) DESC, machine ASC)::INTEGER AS rank, machine, oee,
+         COUNT(*) OVER () AS n
+  FROM means
+)
+"""
+BEST_MACHINES_SQL = with_grain(
+    _RANKED_MACHINES + "SELECT rank, machine, oee, oee >= 0.8 AS meets_target FROM ranked WHERE rank <= 3"
+)
+WORST_MACHINES_SQL = with_grain(
+    _RANKED_MACHINES + "SELECT rank, machine, oee, oee < 0.6 AS below_floor FROM ranked WHERE rank > n - 3"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oeekit.config import DEFAULT_CONFIG, OeeConfig
 from oeekit.functions.columns import clip01, nz
-from oeekit.operators.oee import grain_with_flag
+from oeekit.operators.oee import grain_with_flag, with_grain
 
 
 def log_days(log: DataFrame):
@@ -56,3 +56,29 @@ def machine_status(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame
     return per_machine.withColumn(
         "status", F.when(d == 0, "running").when(d < 60, "partial").otherwise("stopped")
     )
+
+
+# DuckDB statements of the reliability views (reference results for tests).
+MACHINE_RELIABILITY_SQL = """
+WITH n AS (SELECT GREATEST(1, COUNT(DISTINCT day))::DOUBLE * 480 AS cal FROM production_log),
+m AS (SELECT machine, COUNT(*)::BIGINT AS failures, SUM(downtime)::DOUBLE AS downtime
+      FROM production_log WHERE machine IS NOT NULL AND downtime > 0 GROUP BY machine)
+SELECT machine, failures, downtime, (cal - downtime) / failures AS mtbf, downtime / failures AS mttr,
+       100 * LEAST(GREATEST(1 - downtime / cal, 0::DOUBLE), 1::DOUBLE) AS availability_pct
+FROM m, n
+"""
+MACHINE_STATUS_SQL = with_grain(
+    """
+, last AS (SELECT MAX(day) AS l FROM production_log)
+, today AS (
+  SELECT machine, SUM(COALESCE(downtime, 0))::DOUBLE AS d, COUNT(*) FILTER (WHERE downtime > 0)::BIGINT AS i
+  FROM production_log, last WHERE day = l AND machine IS NOT NULL GROUP BY machine
+)
+, means AS (SELECT machine, AVG(oee) AS mean_oee FROM grain GROUP BY machine)
+, machines AS (SELECT DISTINCT machine FROM production_log WHERE machine IS NOT NULL)
+SELECT machines.machine, COALESCE(mean_oee, 0::DOUBLE) AS mean_oee, COALESCE(d, 0::DOUBLE) AS downtime_last_day,
+       COALESCE(i, 0)::BIGINT AS incidents_last_day,
+       CASE WHEN COALESCE(d, 0) = 0 THEN 'running' WHEN d < 60 THEN 'partial' ELSE 'stopped' END AS status
+FROM machines LEFT JOIN today USING (machine) LEFT JOIN means USING (machine)
+"""
+)

@@ -130,8 +130,9 @@ def facet_values(
         rows = rows.where(F.col("day") <= F.lit(end))
 
     def chosen(col: str, values):
+        # No choice means every value of the column, so rows where it is null drop out.
         if values is None:
-            return F.lit(True)
+            return F.col(col).isNotNull()
         return F.coalesce(F.col(col).isin(list(values)), F.lit(False)) if values else F.lit(False)
 
     line_ok = chosen("line", lines)
@@ -197,3 +198,54 @@ def search_log(log: DataFrame, pattern: str) -> DataFrame:
     regex = "(?iu)" + pattern
     texts = F.array(*[_text_form(f.name, f.dataType) for f in LOG_SCHEMA.fields])
     return log.where(F.coalesce(F.exists(texts, lambda t: t.rlike(regex)), F.lit(False)))
+
+
+# DuckDB statements of the selection views used by the table entry points (reference
+# results for tests).
+LOG_EXTENT_SQL = "SELECT COUNT(*)::BIGINT AS rows, MIN(day) AS first_day, MAX(day) AS last_day FROM production_log"
+FILTER_LAST_7_DAYS_SQL = """
+SELECT * FROM production_log
+WHERE day BETWEEN (SELECT MAX(day) - 6 FROM production_log) AND (SELECT MAX(day) FROM production_log)
+"""
+PREVIOUS_OF_LAST_30_DAYS_SQL = """
+SELECT * FROM production_log
+WHERE day BETWEEN (SELECT MAX(day) - 58 FROM production_log) AND (SELECT MAX(day) - 30 FROM production_log)
+"""
+FILTER_FIRST_ROW_LINE_PRODUCT_SQL = """
+WITH f AS (SELECT line, product FROM production_log ORDER BY record_id LIMIT 1)
+SELECT l.* FROM production_log l, f WHERE l.line = f.line AND l.product = f.product
+"""
+FACET_VALUES_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'line' AS facet, line AS value FROM production_log WHERE line IS NOT NULL
+  UNION SELECT DISTINCT 'machine', machine FROM production_log WHERE line IS NOT NULL AND machine IS NOT NULL
+  UNION SELECT DISTINCT 'operator', operator FROM production_log
+        WHERE line IS NOT NULL AND machine IS NOT NULL AND operator IS NOT NULL
+  UNION SELECT DISTINCT 'product', product FROM production_log
+        WHERE line IS NOT NULL AND machine IS NOT NULL AND operator IS NOT NULL AND product IS NOT NULL
+)
+SELECT facet, value, ROW_NUMBER() OVER (PARTITION BY facet ORDER BY value)::INTEGER AS rank FROM v
+"""
+SEARCH_ELECTRIQUE_OR_CAPTEUR_SQL = """
+SELECT * FROM production_log
+WHERE list_bool_or([
+  regexp_matches(CAST(record_id AS VARCHAR), '(?i)électrique|capteur'),
+  regexp_matches(strftime(day, '%Y-%m-%d'), '(?i)électrique|capteur'),
+  regexp_matches(CAST(week AS VARCHAR), '(?i)électrique|capteur'),
+  regexp_matches(line, '(?i)électrique|capteur'),
+  regexp_matches(machine, '(?i)électrique|capteur'),
+  regexp_matches(machine_type, '(?i)électrique|capteur'),
+  regexp_matches(operator, '(?i)électrique|capteur'),
+  regexp_matches(fault_code, '(?i)électrique|capteur'),
+  regexp_matches(fault_category, '(?i)électrique|capteur'),
+  regexp_matches(iso_category, '(?i)électrique|capteur'),
+  regexp_matches(department, '(?i)électrique|capteur'),
+  regexp_matches(fault_description, '(?i)électrique|capteur'),
+  regexp_matches(CAST(downtime AS VARCHAR), '(?i)électrique|capteur'),
+  regexp_matches(product, '(?i)électrique|capteur'),
+  regexp_matches(CAST(quantity AS VARCHAR), '(?i)électrique|capteur'),
+  regexp_matches(CAST(scrap AS VARCHAR), '(?i)électrique|capteur'),
+  regexp_matches(strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S'), '(?i)électrique|capteur')
+])
+"""
+BROWSE_LOG_SQL = "SELECT * FROM production_log ORDER BY day DESC, record_id ASC"

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oeekit.operators.oee import with_grain
+
 
 def oee_moving_average(daily: DataFrame, rows: int = 7) -> DataFrame:
     """Daily OEE with its trailing mean over `rows` rows (gaps between days are skipped;
@@ -62,3 +64,40 @@ def machine_oee_trend(grain: DataFrame) -> DataFrame:
     return _fit(_indexed(series, ["machine"]), ["machine"]).select(
         "machine", "days", "slope", "intercept", "direction"
     )
+
+
+# DuckDB statements of the trend views over the daily series (reference results for tests).
+_DAILY = """
+, daily AS (SELECT day, AVG(oee) AS oee FROM grain GROUP BY day)
+, indexed AS (SELECT *, (ROW_NUMBER() OVER (ORDER BY day) - 1)::DOUBLE AS i FROM daily)
+, fit AS (
+  SELECT COUNT(*)::BIGINT AS days, MAX(day) AS last_day, REGR_SLOPE(oee, i) AS slope, REGR_INTERCEPT(oee, i) AS intercept
+  FROM indexed
+)
+"""
+OEE_MOVING_AVERAGE_SQL = with_grain(
+    _DAILY
+    + "SELECT day, oee, AVG(oee) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg FROM daily"
+)
+OEE_TREND_SQL = with_grain(
+    _DAILY
+    + "SELECT days, last_day, slope, intercept, CASE WHEN slope > 0 THEN 'up' ELSE 'down' END AS direction "
+    "FROM fit WHERE days >= 3"
+)
+OEE_FORECAST_SQL = with_grain(
+    _DAILY
+    + """
+SELECT h::INTEGER AS h, (last_day + h::INTEGER) AS day, intercept + slope * (days - 1 + h) AS forecast
+FROM fit, range(1, 8) t(h) WHERE days >= 3
+"""
+)
+MACHINE_OEE_TREND_SQL = with_grain(
+    """
+, series AS (SELECT machine, day, AVG(oee) AS oee FROM grain GROUP BY machine, day)
+, indexed AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY machine ORDER BY day) - 1)::DOUBLE AS i FROM series)
+, fit AS (SELECT machine, COUNT(*)::BIGINT AS days, REGR_SLOPE(oee, i) AS slope, REGR_INTERCEPT(oee, i) AS intercept
+          FROM indexed GROUP BY machine)
+SELECT machine, days, slope, intercept, CASE WHEN slope > 0 THEN 'up' ELSE 'down' END AS direction
+FROM fit WHERE days >= 3
+"""
+)
