@@ -67,6 +67,21 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
+# The characters Java's regex class \s matches: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def strip_ws(c: Column) -> Column:
+    """Text without leading and trailing whitespace."""
+    return F.btrim(c, F.lit(WHITESPACE))
+
+
+def drop_ws(c: Column) -> Column:
+    """Text with every whitespace character removed."""
+    return F.translate(c, WHITESPACE, "")
+
+
 def blank(c: Column) -> Column:
     """True for null, empty or whitespace-only text."""
-    return c.isNull() | (F.regexp_replace(c, r"^\s+", "") == "")
+    return c.isNull() | (F.length(strip_ws(c)) == 0)
