@@ -354,3 +354,64 @@ def manual_entry_rejects_table(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest.check_entries(
         read_table(spark, tables_dir, "manual_entries"), _catalogue(spark, tables_dir)
     ).rejects
+
+
+# --- Streams -----------------------------------------------------------------------------------
+# Each runs its streaming job over the table as it stands (available-now trigger) into a
+# fresh folder under the session's checkpoint root, then returns the kept result.
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from oeekit.streaming.sources import stream_table, table_schema
+
+    return stream_table(spark, tables_dir, name, table_schema(spark, tables_dir, name))
+
+
+def refresh_oee_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.streaming.refresh import current_grain, start_grain_refresh
+
+    state = new_scratch_folder(spark, "grain-stream")
+    start_grain_refresh(_stream_of(spark, tables_dir, "production_log"), state).awaitTermination()
+    return current_grain(spark, state)
+
+
+def stream_kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.streaming.refresh import current_kpis, start_grain_refresh
+
+    state = new_scratch_folder(spark, "kpi-stream")
+    start_grain_refresh(_stream_of(spark, tables_dir, "production_log"), state).awaitTermination()
+    return current_kpis(spark, state)
+
+
+def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.streaming.refresh import current_breach_days, start_breach_refresh
+
+    state = new_scratch_folder(spark, "breach-stream")
+    start_breach_refresh(_stream_of(spark, tables_dir, "production_log"), state).awaitTermination()
+    return current_breach_days(spark, state)
+
+
+def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.streaming.ingest import ingested, start_report_ingest
+
+    out = new_scratch_folder(spark, "report-stream")
+    start_report_ingest(_stream_of(spark, tables_dir, "report_lines"), out).awaitTermination()
+    rows = ingested(spark, out, "rows")
+    return rows if rows is not None else ingest.import_csv_reports(read_table(spark, tables_dir, "report_lines")).rows.limit(0)
+
+
+def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.streaming.ingest import ingested, start_entry_ingest
+
+    out = new_scratch_folder(spark, "entry-stream")
+    catalogue = _catalogue(spark, tables_dir)
+    start_entry_ingest(_stream_of(spark, tables_dir, "manual_entries"), catalogue, out).awaitTermination()
+    rows = ingested(spark, out, "accepted")
+    if rows is None:
+        return ingest.check_entries(read_table(spark, tables_dir, "manual_entries"), catalogue).accepted.limit(0)
+    return rows
