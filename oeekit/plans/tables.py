@@ -415,3 +415,22 @@ def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame
     if rows is None:
         return ingest.check_entries(read_table(spark, tables_dir, "manual_entries"), catalogue).accepted.limit(0)
     return rows
+
+
+# --- Dashboard, export and report ---------------------------------------------------------------
+
+
+def dashboard_refresh_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dashboard table for the whole log, as (table, row JSON)."""
+    from oeekit.plans.dashboard import dashboard_payload, dashboard_tables
+
+    return dashboard_payload(dashboard_tables(_log(spark, tables_dir)))
+
+
+def export_log_csv_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the whole log to one CSV file in a fresh folder under the checkpoint root
+    and return the rows as read back from it."""
+    from oeekit.plans.scratch import new_scratch_folder
+    from oeekit.sinks.store import export_log_csv
+
+    return export_log_csv(_log(spark, tables_dir), new_scratch_folder(spark, "export"))
