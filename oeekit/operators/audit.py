@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oeekit.functions.columns import iso_week, utc_date
+from oeekit.functions.columns import iso_week, strip_ws, utc_date
 from oeekit.schema import CONTENT_COLUMNS
 
 
@@ -42,6 +42,32 @@ def log_quality_checks(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     return joined.select("record_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
+def fault_code_corrections(log: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Log fault codes that miss the catalogue only by letter case or surrounding
+    whitespace, with the catalogue code they stand for, their row count and downtime.
+
+    Such rows are left out of every per-code analysis (codes compare exactly), so this is
+    the list to clean. Codes are counted first (one row per distinct code), then matched
+    against the catalogue on the normalised code.
+    """
+
+    def norm(c: Column) -> Column:
+        return F.upper(strip_ws(c))
+
+    codes = (
+        log.where(F.col("fault_code").isNotNull())
+        .groupBy("fault_code")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("downtime", F.lit(0.0))).alias("downtime"))
+    )
+    known = catalogue.groupBy(norm(F.col("fault_code")).alias("_norm")).agg(F.min("fault_code").alias("catalogue_code"))
+    exact = catalogue.select(F.col("fault_code").alias("_exact"))
+    return (
+        codes.join(known, norm(codes["fault_code"]) == known["_norm"])
+        .join(exact, codes["fault_code"] == exact["_exact"], "left_anti")
+        .select("fault_code", "catalogue_code", "rows", "downtime")
+    )
+
+
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
     """Groups of two or more rows with identical content (all columns but record_id and
     created_at; two nulls agree): first id, number of copies, all ids ascending and the
@@ -108,3 +134,15 @@ SELECT record_id, day, created_at, datediff('day', day, CAST(timezone('UTC', cre
 FROM production_log
 WHERE datediff('day', day, CAST(timezone('UTC', created_at) AS DATE)) > 2
 """
+FAULT_CODE_CORRECTIONS_SQL = """
+WITH codes AS (
+  SELECT fault_code, COUNT(*)::BIGINT AS rows, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
+  FROM production_log WHERE fault_code IS NOT NULL GROUP BY fault_code
+), known AS (
+  SELECT upper(trim(fault_code, ' \t\n\r' || chr(11) || chr(12))) AS norm, MIN(fault_code) AS catalogue_code
+  FROM fault_codes GROUP BY 1
+)
+SELECT c.fault_code, k.catalogue_code, c.rows, c.downtime
+FROM codes c JOIN known k ON upper(trim(c.fault_code, ' \t\n\r' || chr(11) || chr(12))) = k.norm
+WHERE c.fault_code NOT IN (SELECT fault_code FROM fault_codes)
+"""

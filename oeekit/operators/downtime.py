@@ -23,11 +23,11 @@ def _downtime_by(log: DataFrame, keys: list[str]) -> DataFrame:
 def downtime_by_category(log: DataFrame) -> DataFrame:
     """Downtime minutes and share per fault category (null categories left out).
 
-    The share divides by the total over the kept rows; it is null when that total is 0.
-    The window runs over one row per category, never over log rows.
+    The share divides by the total over the kept rows (a scalar subquery over the
+    per-category sums); it is null when that total is 0.
     """
     sums = _downtime_by(log, ["fault_category"])
-    total = F.sum("downtime").over(Window.partitionBy())
+    total = sums.select(F.sum("downtime")).scalar()
     return sums.withColumn("share", ratio_or_null(F.col("downtime"), total))
 
 

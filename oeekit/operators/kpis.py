@@ -74,7 +74,9 @@ def kpis_from_groups(
         F.sum("scrap").alias("total_scrap"),
         F.sum("downtime").alias("total_downtime"),
         F.sum("incidents").alias("incidents"),
-        F.greatest(F.lit(1), F.count_distinct("day")).cast("bigint").alias("days"),
+        # Distinct days as the size of the set of days: the set is bounded by the calendar,
+        # and unlike a distinct count it needs no extra shuffle keyed by day.
+        F.greatest(F.lit(1), F.size(F.collect_set("day"))).cast("bigint").alias("days"),
         F.sum("log_rows").alias("log_rows"),
         *(extra_aggs or []),
     )
@@ -115,6 +117,12 @@ def kpi_by_machine(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame
     return kpis_from_groups(groups, ["machine"], cfg).select("machine", *GROUP_KPI_COLUMNS)
 
 
+def kpi_by_line(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The KPIs of each production line on its own (rows without a line left out)."""
+    groups = grain_with_flag(log.where(F.col("line").isNotNull()), cfg)
+    return kpis_from_groups(groups, ["line"], cfg).select("line", *GROUP_KPI_COLUMNS)
+
+
 def loss_waterfall(kpis: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
     """Planned time, the three mean losses as negative steps and the useful time left."""
     t = float(cfg.planned_minutes)
@@ -224,6 +232,7 @@ _GROUP_KPI_LIST = ", ".join(GROUP_KPI_COLUMNS)
 KPI_SUMMARY_SQL = f"SELECT {_KPI_LIST} FROM ({_kpi_sql('', '', '1 AS one')})"
 KPI_BY_MONTH_SQL = f"SELECT month, {_GROUP_KPI_LIST} FROM ({_kpi_sql('month', '', "date_trunc('month', day)::DATE AS month")})"
 KPI_BY_MACHINE_SQL = f"SELECT machine, {_GROUP_KPI_LIST} FROM ({_kpi_sql('machine', 'machine IS NOT NULL', '1 AS one')})"
+KPI_BY_LINE_SQL = f"SELECT line, {_GROUP_KPI_LIST} FROM ({_kpi_sql('line', 'line IS NOT NULL', '1 AS one')})"
 LOSS_WATERFALL_SQL = f"""
 SELECT * FROM (
   SELECT 1 AS step, 'planned' AS name, 480::DOUBLE AS minutes FROM ({KPI_SUMMARY_SQL})

@@ -70,6 +70,10 @@ def kpi_by_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_by_machine(_log(spark, tables_dir))
 
 
+def kpi_by_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.kpi_by_line(_log(spark, tables_dir))
+
+
 def loss_waterfall_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.loss_waterfall(_kpis(spark, tables_dir))
 
@@ -319,6 +323,10 @@ def duplicate_log_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.duplicate_log_rows(_log(spark, tables_dir))
 
 
+def fault_code_corrections_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.fault_code_corrections(_log(spark, tables_dir), _catalogue(spark, tables_dir))
+
+
 def late_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_rows(_log(spark, tables_dir))
 
