@@ -46,8 +46,14 @@ def machine_status(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame
     """
     last_day = log.select(F.max("day")).scalar()
     groups = grain_with_flag(log.where(F.col("machine").isNotNull()), cfg)
+    return machine_status_from_groups(groups, last_day)
+
+
+def machine_status_from_groups(groups: DataFrame, last_day) -> DataFrame:
+    """`machine_status` from flagged grain key groups (see `grain_with_flag`) that are
+    already at hand, and the log's last day (a date or a scalar column)."""
     on_last = F.col("day") == last_day
-    per_machine = groups.groupBy("machine").agg(
+    per_machine = groups.where(F.col("machine").isNotNull()).groupBy("machine").agg(
         F.coalesce(F.avg(F.when(F.col("in_grain"), F.col("oee"))), F.lit(0.0)).alias("mean_oee"),
         F.sum(F.when(on_last, nz("downtime")).otherwise(0.0)).alias("downtime_last_day"),
         F.sum(F.when(on_last, F.col("incidents")).otherwise(0)).cast("bigint").alias("incidents_last_day"),

@@ -57,7 +57,7 @@ def dashboard_tables(
         "oee_by_machine": breakdowns.oee_by_machine(grain),
         "best_machines": rankings.best_machines(grain),
         "worst_machines": rankings.worst_machines(grain),
-        "machine_status": reliability.machine_status(selection, cfg),
+        "machine_status": reliability.machine_status_from_groups(groups, groups.select(F.max("day")).scalar()),
         "oee_by_product": breakdowns.oee_by_product(grain, cfg),
         "oee_by_operator": breakdowns.oee_by_operator(grain, cfg),
         "operator_profile": breakdowns.operator_profile(grain),
