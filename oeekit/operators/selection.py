@@ -176,6 +176,11 @@ def previous_period(log: DataFrame, start: dt.date, end: dt.date, aligned: bool
     return log.where(in_period(lo, hi))
 
 
+def browse_log(log: DataFrame) -> DataFrame:
+    """The whole log, newest day first, then by record id (a distributed sort)."""
+    return log.orderBy(F.col("day").desc(), F.col("record_id").asc())
+
+
 def _text_form(name: str, dtype) -> Column:
     col = F.col(name)
     type_name = dtype.typeName()

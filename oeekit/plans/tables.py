@@ -307,9 +307,7 @@ def search_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def browse_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    return _log(spark, tables_dir).orderBy(F.col("day").desc(), F.col("record_id").asc())
+    return selection.browse_log(_log(spark, tables_dir))
 
 
 # --- Audits -----------------------------------------------------------------------------------

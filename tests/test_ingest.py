@@ -103,3 +103,28 @@ def test_small_blocks_give_the_same_records(spark, small_tables):
     a = {(r["file"], r["line_no"], r["text"]) for r in report_records(lines).collect()}
     b = {(r["file"], r["line_no"], r["text"]) for r in report_records(lines, block_lines=3).collect()}
     assert a == b
+
+
+def test_reading_raw_report_files(spark, tmp_path):
+    # Made-up report files: CRLF line ends, a quoted note over two lines, a big file that
+    # the text source splits into several blocks.
+    from oeekit.sources.reports import read_report_lines
+
+    small = "title\r\nday,quantity,downtime,fault_description\r\n2026-01-05,10,0,\"a\r\nb\"\r\n"
+    big_lines = ["day,quantity,downtime"] + [f"2026-01-{(i % 28) + 1:02d},{i},0" for i in range(60000)]
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "a.csv").write_bytes(small.encode("utf-8"))
+    (tmp_path / "sub" / "big.CSV").write_text("\n".join(big_lines) + "\n", encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("ignored", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_report_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["text"]
+    assert by_file["a.csv"] == {1: "title", 2: "day,quantity,downtime,fault_description", 3: '2026-01-05,10,0,"a', 4: 'b"'}
+    assert by_file["big.CSV"] == {i + 1: t for i, t in enumerate(big_lines)}
+    assert set(by_file) == {"a.csv", "big.CSV"}
