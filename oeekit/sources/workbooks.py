@@ -168,7 +168,21 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=columns)
 
 
-def read_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.[xX][lL][sS][xX]") -> DataFrame:
+WORKBOOK_GLOB = "*.[xX][lL][sS][xX]"
+
+
+def list_workbooks(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
+    """The workbook files under `folder`, as (file) — listed without reading them."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(F.col("path").alias("file"))
+    )
+
+
+def read_workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
     """Decode every workbook of a folder into cells, one workbook per task slot.
 
     Spark's binary-file source lists and reads the files; each file is decoded by the

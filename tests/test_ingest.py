@@ -3,6 +3,7 @@ with the same rules, on the small and odd tables; plus hand-made edge cases."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -128,3 +129,40 @@ def test_reading_raw_report_files(spark, tmp_path):
     assert by_file["a.csv"] == {1: "title", 2: "day,quantity,downtime,fault_description", 3: '2026-01-05,10,0,"a', 4: 'b"'}
     assert by_file["big.CSV"] == {i + 1: t for i, t in enumerate(big_lines)}
     assert set(by_file) == {"a.csv", "big.CSV"}
+
+
+def test_importing_workbook_files(spark, tmp_path):
+    # A made-up workbook file decoded by the tasks that read it, plus a corrupt one.
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    from oeekit.plans.ingest import import_workbook_folder
+
+    def cell(ref, inner, attrs=""):
+        return f'<c r="{ref}"{attrs}>{inner}</c>'
+
+    sheet = (
+        f'<worksheet xmlns="{main}"><sheetData>'
+        '<row r="1">' + cell("A1", "<is><t>Rapport</t></is>", ' t="inlineStr"') + "</row>"
+        '<row r="2">' + "".join(cell(f"{c}2", f"<v>{i}</v>", ' t="s"') for i, c in enumerate("ABCD")) + "</row>"
+        '<row r="3">' + cell("A3", "<v>46027</v>", ' s="1"') + cell("B3", "<v>1200</v>") + cell("C3", "<v>15.5</v>") + cell("D3", "<v>12</v>") + "</row>"
+        "</sheetData></worksheet>"
+    )
+    with zipfile.ZipFile(tmp_path / "book.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="Feuil1" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>Date_Jour</t></si><si><t>quantite</t></si><si><t>temps_arret</t></si><si><t>semaine</t></si></sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")
+    result = import_workbook_folder(spark, str(tmp_path))
+    rows = result.rows.collect()
+    assert len(rows) == 1
+    r = rows[0]
+    serial_day = (dt.date(1899, 12, 30) + dt.timedelta(days=46027)).isoformat()
+    assert (r["row"], r["day"].isoformat(), r["week"], r["quantity"], r["downtime"], r["scrap"], r["line"]) == (
+        3, serial_day, 12, 1200.0, 15.5, 0.0, "Non défini",
+    )
+    outcomes = {o["file"].rsplit("/", 1)[-1]: o["status"] for o in result.outcomes.collect()}
+    assert outcomes == {"book.xlsx": "imported", "broken.xlsx": "rejected"}
