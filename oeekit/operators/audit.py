@@ -108,7 +108,7 @@ def late_rows(log: DataFrame, max_lag_days: int = 2) -> DataFrame:
     )
 
 
-# DuckDB statements of the audits (reference results for tests).
+# DuckDB statements of the audits (expected results for tests).
 LOG_QUALITY_CHECKS_SQL = """
 WITH l AS (
   SELECT p.*, c.fault_code AS known FROM production_log p LEFT JOIN fault_codes c ON p.fault_code = c.fault_code

@@ -101,7 +101,7 @@ def wide(long_df: DataFrame, row_key: str, column_key: str, value: str, column_v
     return pivoted.agg(F.first(value))
 
 
-# DuckDB statements of the rollups (reference results for tests); `grain` is the grain CTE.
+# DuckDB statements of the rollups (expected results for tests); `grain` is the grain CTE.
 OEE_BY_DAY_SQL = with_grain(
     "SELECT day, AVG(oee) AS oee, AVG(availability) AS availability, AVG(performance) AS performance, "
     "AVG(quality) AS quality FROM grain GROUP BY day"

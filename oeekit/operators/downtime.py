@@ -200,7 +200,7 @@ def stoppage_streaks(log: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of the downtime views (reference results for tests).
+# DuckDB statements of the downtime views (expected results for tests).
 DOWNTIME_BY_CATEGORY_SQL = """
 WITH s AS (SELECT fault_category, SUM(COALESCE(downtime, 0))::DOUBLE AS downtime
            FROM production_log WHERE fault_category IS NOT NULL GROUP BY fault_category)

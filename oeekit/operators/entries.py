@@ -113,7 +113,7 @@ def enrich_log_faults(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of entry checks and fault enrichment (reference results for tests).
+# DuckDB statements of entry checks and fault enrichment (expected results for tests).
 ENRICH_LOG_FAULTS_SQL = """
 SELECT p.record_id, p.fault_code,
        CASE WHEN c.fault_code IS NOT NULL AND (p.fault_category IS NULL OR p.fault_category = 'N/A')

@@ -228,7 +228,7 @@ FROM d
 _KPI_LIST = ", ".join(KPI_COLUMNS)
 _GROUP_KPI_LIST = ", ".join(GROUP_KPI_COLUMNS)
 
-# DuckDB statements of the KPI records (reference results for tests).
+# DuckDB statements of the KPI records (expected results for tests).
 KPI_SUMMARY_SQL = f"SELECT {_KPI_LIST} FROM ({_kpi_sql('', '', '1 AS one')})"
 KPI_BY_MONTH_SQL = f"SELECT month, {_GROUP_KPI_LIST} FROM ({_kpi_sql('month', '', "date_trunc('month', day)::DATE AS month")})"
 KPI_BY_MACHINE_SQL = f"SELECT machine, {_GROUP_KPI_LIST} FROM ({_kpi_sql('machine', 'machine IS NOT NULL', '1 AS one')})"

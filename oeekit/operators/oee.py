@@ -123,7 +123,7 @@ def mean_ratios(grain: DataFrame, keys: list[str], ratios: list[str] = RATIOS) -
     return grain.groupBy(*keys).agg(*aggs)
 
 
-# DuckDB statement of the grain over a `production_log` view: the reference result the
+# DuckDB statement of the grain over a `production_log` view: the expected result the
 # Spark plan is tested against. Other statements build on it as a `grain` CTE.
 OEE_GRAIN_SQL = """
 WITH sums AS (

@@ -61,7 +61,7 @@ def scrap_by_machine(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFra
     return _flagged(log, "machine", cfg)
 
 
-# DuckDB statements of the output views (reference results for tests).
+# DuckDB statements of the output views (expected results for tests).
 OUTPUT_BY_DAY_SQL = """
 WITH s AS (SELECT day, SUM(COALESCE(quantity, 0))::DOUBLE AS quantity, SUM(COALESCE(scrap, 0))::DOUBLE AS scrap
            FROM production_log GROUP BY day)

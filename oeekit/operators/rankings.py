@@ -45,7 +45,7 @@ def worst_machines(grain: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-# DuckDB statements of the rankings (reference results for tests).
+# DuckDB statements of the rankings (expected results for tests).
 _RANKED_MACHINES = """
 , means AS (SELECT machine, AVG(oee) AS oee FROM grain GROUP BY machine)
 , ranked AS (

@@ -64,7 +64,7 @@ def machine_status_from_groups(groups: DataFrame, last_day) -> DataFrame:
     )
 
 
-# DuckDB statements of the reliability views (reference results for tests).
+# DuckDB statements of the reliability views (expected results for tests).
 MACHINE_RELIABILITY_SQL = """
 WITH n AS (SELECT GREATEST(1, COUNT(DISTINCT day))::DOUBLE * 480 AS cal FROM production_log),
 m AS (SELECT machine, COUNT(*)::BIGINT AS failures, SUM(downtime)::DOUBLE AS downtime

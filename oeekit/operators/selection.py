@@ -205,7 +205,7 @@ def search_log(log: DataFrame, pattern: str) -> DataFrame:
     return log.where(F.coalesce(F.exists(texts, lambda t: t.rlike(regex)), F.lit(False)))
 
 
-# DuckDB statements of the selection views used by the table entry points (reference
+# DuckDB statements of the selection views used by the table entry points (expected
 # results for tests).
 LOG_EXTENT_SQL = "SELECT COUNT(*)::BIGINT AS rows, MIN(day) AS first_day, MAX(day) AS last_day FROM production_log"
 FILTER_LAST_7_DAYS_SQL = """

@@ -66,7 +66,7 @@ def machine_oee_trend(grain: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of the trend views over the daily series (reference results for tests).
+# DuckDB statements of the trend views over the daily series (expected results for tests).
 _DAILY = """
 , daily AS (SELECT day, AVG(oee) AS oee FROM grain GROUP BY day)
 , indexed AS (SELECT *, (ROW_NUMBER() OVER (ORDER BY day) - 1)::DOUBLE AS i FROM daily)

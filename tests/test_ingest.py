@@ -12,7 +12,7 @@ from oeekit.operators.cleaning import ROW_COLUMNS
 from oeekit.plans.ingest import import_csv_reports, import_workbooks
 from oeekit.schema import REPORT_LINE_SCHEMA
 from oeekit.sources.tables import read_table
-from tests import reference_ingest as ref
+from tests import sequential_ingest as ref
 
 
 def _same(a, b):
