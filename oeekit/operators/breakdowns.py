@@ -51,20 +51,31 @@ def operator_profile(grain: DataFrame) -> DataFrame:
     return pct.unpivot("operator", RATIOS, "factor", "pct")
 
 
-def oee_machine_week(grain: DataFrame, with_year: bool = False) -> DataFrame:
-    """Mean OEE per machine and ISO week of the grain day, in long form.
+def oee_machine_week(grain: DataFrame, with_year: bool = False, wide_form: bool = False) -> DataFrame:
+    """Mean OEE per machine and ISO week of the grain day.
 
     Without `with_year`, equal week numbers of different years merge (iso_year is null);
-    with it, weeks are kept apart by their ISO week-based year.
+    with it, weeks are kept apart by their ISO week-based year. The long form (one row per
+    machine and week) is the default; `wide_form` pivots to one column per week.
     """
     year = iso_year(F.col("day")) if with_year else F.lit(None).cast("int")
     keyed = grain.select("machine", year.alias("iso_year"), iso_week(F.col("day")).alias("week"), "oee")
-    return keyed.groupBy("machine", "iso_year", "week").agg(F.avg("oee").alias("oee"))
-
-
-def oee_product_day(grain: DataFrame) -> DataFrame:
-    """Mean OEE per product and day, in long form; missing cells are absent."""
-    return grain.groupBy("product", "day").agg(F.avg("oee").alias("oee"))
+    long_form = keyed.groupBy("machine", "iso_year", "week").agg(F.avg("oee").alias("oee"))
+    if not wide_form:
+        return long_form
+    # Columns read W02 (or 2026-W02 with the year).
+    week_label = F.concat(F.lit("W"), F.lpad(F.col("week").cast("string"), 2, "0"))
+    column = F.concat_ws("-", F.col("iso_year").cast("string"), week_label)
+    return wide(long_form.withColumn("_col", column), "machine", "_col", "oee")
+
+
+def oee_product_day(grain: DataFrame, wide_form: bool = False) -> DataFrame:
+    """Mean OEE per product and day; missing cells are absent (long form) or null (with
+    `wide_form`, one column per day)."""
+    long_form = grain.groupBy("product", "day").agg(F.avg("oee").alias("oee"))
+    if not wide_form:
+        return long_form
+    return wide(long_form.withColumn("_col", F.date_format("day", "yyyy-MM-dd")), "product", "_col", "oee")
 
 
 def oee_by_line(grain: DataFrame) -> DataFrame:

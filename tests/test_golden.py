@@ -216,3 +216,13 @@ def test_search_folds_case(spark):
     assert selection.search_log(log, "2026-01-05 08:00:00").count() == 1
     assert selection.search_log(log, "None").count() == 0
     assert selection.search_log(log, "").count() == 1
+
+
+def test_wide_matrices(log):
+    grain = oee_grain(log)
+    wide_weeks = {r["machine"]: r for r in breakdowns.oee_machine_week(grain, wide_form=True).collect()}
+    assert close(wide_weeks["M1"]["W02"], 0.7125) and wide_weeks["M3"]["W03"] is None
+    with_year = {(r["machine"], r["iso_year"], r["week"]) for r in breakdowns.oee_machine_week(grain, with_year=True).collect()}
+    assert ("M1", 2026, 2) in with_year
+    days = breakdowns.oee_product_day(grain, wide_form=True)
+    assert days.columns[0] == "product" and "2026-01-09" in days.columns
