@@ -146,12 +146,14 @@ def top_faults_per_machine(log: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def downtime_percentiles_by_fault(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def downtime_percentiles_by_fault(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of stop length per fault code.
 
     `percentile_approx` keeps a bounded sketch per code and merges partial sketches, so a
     code holding a large share of all stops costs no more than any other. With accuracy
-    A the returned value's rank is within stops / A of the exact rank.
+    A the returned value's rank is within stops / A of the exact rank; the default keeps
+    ranks within 0.1 % of the stops while each sketch stays a few kilobytes, which matters
+    when free-typed codes make the groups many.
     """
     stops = log.where(F.col("fault_code").isNotNull() & (F.col("downtime") > 0))
     pct = F.percentile_approx("downtime", [0.5, 0.9, 0.99], accuracy)

@@ -62,6 +62,15 @@ def _grain_mean(name: str) -> Column:
     return F.coalesce(F.avg(F.when(F.col("in_grain"), F.col(name))), F.lit(0.0)).alias(name)
 
 
+def _distinct_days(by: list[str]) -> Column:
+    # For the whole log or a month, the set of days is bounded by the calendar, and
+    # collecting it needs no extra shuffle. For groups that grow with the data (machines,
+    # lines) a distinct count keeps per-task memory flat instead.
+    if set(by) <= {"month"}:
+        return F.size(F.collect_set("day"))
+    return F.count_distinct("day")
+
+
 def kpis_from_groups(
     groups: DataFrame, by: list[str], cfg: OeeConfig = DEFAULT_CONFIG, extra_aggs: list[Column] | None = None
 ) -> DataFrame:
@@ -74,9 +83,7 @@ def kpis_from_groups(
         F.sum("scrap").alias("total_scrap"),
         F.sum("downtime").alias("total_downtime"),
         F.sum("incidents").alias("incidents"),
-        # Distinct days as the size of the set of days: the set is bounded by the calendar,
-        # and unlike a distinct count it needs no extra shuffle keyed by day.
-        F.greatest(F.lit(1), F.size(F.collect_set("day"))).cast("bigint").alias("days"),
+        F.greatest(F.lit(1), _distinct_days(by)).cast("bigint").alias("days"),
         F.sum("log_rows").alias("log_rows"),
         *(extra_aggs or []),
     )
