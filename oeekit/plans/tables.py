@@ -407,7 +407,7 @@ def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFram
     out = new_scratch_folder(spark, "report-stream")
     start_report_ingest(_stream_of(spark, tables_dir, "report_lines"), out).awaitTermination()
     rows = ingested(spark, out, "rows")
-    return rows if rows is not None else ingest.import_csv_reports(read_table(spark, tables_dir, "report_lines")).rows.limit(0)
+    return rows if rows is not None else spark.createDataFrame([], _REPORT_ROW_SCHEMA)
 
 
 def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,9 +418,20 @@ def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame
     catalogue = _catalogue(spark, tables_dir)
     start_entry_ingest(_stream_of(spark, tables_dir, "manual_entries"), catalogue, out).awaitTermination()
     rows = ingested(spark, out, "accepted")
-    if rows is None:
-        return ingest.check_entries(read_table(spark, tables_dir, "manual_entries"), catalogue).accepted.limit(0)
-    return rows
+    return rows if rows is not None else spark.createDataFrame([], _ACCEPTED_ENTRY_SCHEMA)
+
+
+# Shapes of the streaming ingest results when nothing has arrived yet.
+_REPORT_ROW_SCHEMA = (
+    "file string, line_no int, day date, week int, line string, machine string, machine_type string, "
+    "operator string, fault_code string, fault_category string, iso_category string, department string, "
+    "fault_description string, downtime double, quantity double, scrap double"
+)
+_ACCEPTED_ENTRY_SCHEMA = (
+    "entry_id bigint, day date, week int, line string, machine string, machine_type string, operator string, "
+    "product string, fault_code string, fault_category string, iso_category string, department string, "
+    "fault_description string, downtime double, quantity double, scrap double"
+)
 
 
 # --- Dashboard, export and report ---------------------------------------------------------------
