@@ -97,3 +97,21 @@ def test_entry_stream_equals_batch_check(spark, small_tables):
     expected = check_entries(entries, catalogue)
     assert _rows(ingested(spark, out, "accepted")) == _rows(expected.accepted)
     assert _rows(ingested(spark, out, "rejects")) == _rows(expected.rejects)
+
+
+def test_compaction_keeps_the_current_table(spark, small_tables):
+    from oeekit.schema import GRAIN_KEYS
+    from oeekit.streaming.state import compact
+
+    log = read_table(spark, small_tables, "production_log")
+    source = tempfile.mkdtemp(prefix="log-stream-")
+    state = tempfile.mkdtemp(prefix="grain-state-")
+    parts = _feed_in_parts(log, "record_id", os.path.join(source, "log"), 3)
+    next(parts)
+    start_grain_refresh(stream_folder(spark, os.path.join(source, "log"), log.schema), state).awaitTermination()
+    assert compact(spark, os.path.join(state, "groups"), GRAIN_KEYS) is not None
+    for _ in parts:
+        start_grain_refresh(stream_folder(spark, os.path.join(source, "log"), log.schema), state).awaitTermination()
+    assert _rows(current_grain(spark, state)) == _rows(oee_grain(log))
+    compact(spark, os.path.join(state, "groups"), GRAIN_KEYS)
+    assert _rows(current_kpis(spark, state)) == _rows(kpi_summary(log))
