@@ -130,9 +130,9 @@ def facet_values(
         rows = rows.where(F.col("day") <= F.lit(end))
 
     def chosen(col: str, values):
-        # No choice means every value of the column, so rows where it is null drop out.
+        # No choice places no condition, as in `filter_dimensions`.
         if values is None:
-            return F.col(col).isNotNull()
+            return F.lit(True)
         return F.coalesce(F.col(col).isin(list(values)), F.lit(False)) if values else F.lit(False)
 
     line_ok = chosen("line", lines)
@@ -223,11 +223,9 @@ SELECT l.* FROM production_log l, f WHERE l.line = f.line AND l.product = f.prod
 FACET_VALUES_SQL = """
 WITH v AS (
   SELECT DISTINCT 'line' AS facet, line AS value FROM production_log WHERE line IS NOT NULL
-  UNION SELECT DISTINCT 'machine', machine FROM production_log WHERE line IS NOT NULL AND machine IS NOT NULL
-  UNION SELECT DISTINCT 'operator', operator FROM production_log
-        WHERE line IS NOT NULL AND machine IS NOT NULL AND operator IS NOT NULL
-  UNION SELECT DISTINCT 'product', product FROM production_log
-        WHERE line IS NOT NULL AND machine IS NOT NULL AND operator IS NOT NULL AND product IS NOT NULL
+  UNION SELECT DISTINCT 'machine', machine FROM production_log WHERE machine IS NOT NULL
+  UNION SELECT DISTINCT 'operator', operator FROM production_log WHERE operator IS NOT NULL
+  UNION SELECT DISTINCT 'product', product FROM production_log WHERE product IS NOT NULL
 )
 SELECT facet, value, ROW_NUMBER() OVER (PARTITION BY facet ORDER BY value)::INTEGER AS rank FROM v
 """
