@@ -226,3 +226,17 @@ def test_wide_matrices(log):
     assert ("M1", 2026, 2) in with_year
     days = breakdowns.oee_product_day(grain, wide_form=True)
     assert days.columns[0] == "product" and "2026-01-09" in days.columns
+
+
+def test_facet_cascade(log):
+    facets = selection.facet_values(log, lines=["L1"], machines=["M1"])
+    got = {(r["facet"], r["value"]): r["rank"] for r in facets.collect()}
+    assert got == {
+        ("line", "L1"): 1, ("line", "L2"): 2, ("line", "L3"): 3,
+        ("machine", "M1"): 1,
+        ("operator", "O1"): 1, ("operator", "O2"): 2,
+        ("product", "P1"): 1, ("product", "P2"): 2,
+    }
+    only_o2 = selection.facet_values(log, lines=["L1"], machines=["M1"], operators=["O2"])
+    assert {r["value"] for r in only_o2.where("facet = 'product'").collect()} == {"P2"}
+    assert selection.facet_values(log, lines=[]).where("facet <> 'line'").count() == 0
