@@ -166,3 +166,35 @@ def test_importing_workbook_files(spark, tmp_path):
     )
     outcomes = {o["file"].rsplit("/", 1)[-1]: o["status"] for o in result.outcomes.collect()}
     assert outcomes == {"book.xlsx": "imported", "broken.xlsx": "rejected"}
+
+
+def _csv_cell(v):
+    if v is None:
+        return ""
+    text = v.isoformat() if hasattr(v, "isoformat") else str(v)
+    if any(ch in text for ch in ',"\n\r'):
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def test_cleaning_is_idempotent(spark, odd_tables):
+    # Rows written back out as a report and imported again come back unchanged.
+    from oeekit.operators.cleaning import ROW_COLUMNS
+
+    first = import_csv_reports(read_table(spark, odd_tables, "report_lines")).rows.collect()
+    header = ",".join(ROW_COLUMNS)
+    files = {}
+    for r in first:
+        files.setdefault(r["file"], [header]).append(",".join(_csv_cell(r[c]) for c in ROW_COLUMNS))
+    lines = []
+    for f, recs in files.items():
+        no = 0
+        for rec in recs:
+            for part in rec.split("\n"):
+                no += 1
+                lines.append((f, no, part))
+    again = import_csv_reports(spark.createDataFrame(lines, REPORT_LINE_SCHEMA)).rows.collect()
+    def key(r):
+        return (r["file"], tuple(repr(r[c]) for c in ROW_COLUMNS))
+
+    assert sorted(key(r) for r in again) == sorted(key(r) for r in first)
