@@ -76,6 +76,9 @@ def downtime_breach_days(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> Dat
     return daily_downtime(log).where(F.col("downtime") > F.lit(float(cfg.max_daily_downtime)))
 
 
+PARETO_KEYS = ["fault_code", "fault_description", "fault_category"]
+
+
 def downtime_pareto(log: DataFrame) -> DataFrame:
     """Pareto of stoppage causes per (fault_code, fault_description, fault_category).
 
@@ -85,14 +88,18 @@ def downtime_pareto(log: DataFrame) -> DataFrame:
     grow with the log, rank and running total are computed with a range-partitioned sort
     rather than a single-partition window.
     """
-    keys = ["fault_code", "fault_description", "fault_category"]
-    groups = _kept(log, keys).groupBy(*keys).agg(
+    groups = _kept(log, PARETO_KEYS).groupBy(*PARETO_KEYS).agg(
         F.sum(nz("downtime")).alias("downtime"), F.count("downtime").alias("occurrences")
     )
-    order = [F.col("downtime").desc(), *[F.col(k).asc() for k in keys]]
+    return pareto_from_groups(groups)
+
+
+def pareto_from_groups(groups: DataFrame) -> DataFrame:
+    """Rank and cumulative share of Pareto groups (PARETO_KEYS, downtime, occurrences)."""
+    order = [F.col("downtime").desc(), *[F.col(k).asc() for k in PARETO_KEYS]]
     ranked = ranked_running_total(groups, order, "downtime", "rank", "running", "total")
     return _with_cumulative_pct(ranked, F.col("total")).select(
-        "rank", *keys, "downtime", "occurrences", "cumulative_pct"
+        "rank", *PARETO_KEYS, "downtime", "occurrences", "cumulative_pct"
     )
 
 

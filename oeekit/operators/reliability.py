@@ -21,11 +21,17 @@ def machine_reliability(log: DataFrame, cfg: OeeConfig = DEFAULT_CONFIG) -> Data
     Each machine's calendar is N x T with N the distinct days of the whole log; MTBF is
     not clipped, so a machine down longer than its calendar gets a negative MTBF.
     """
-    calendar = log_days(log) * F.lit(float(cfg.planned_minutes))
     stops = log.where(F.col("machine").isNotNull() & (F.col("downtime") > 0))
     per_machine = stops.groupBy("machine").agg(
         F.count(F.lit(1)).alias("failures"), F.sum("downtime").alias("downtime")
     )
+    return reliability_from_stops(per_machine, log_days(log), cfg)
+
+
+def reliability_from_stops(per_machine: DataFrame, days, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
+    """MTBF, MTTR and availability from per-machine (machine, failures, downtime) and the
+    number of calendar days N (a number or a scalar column)."""
+    calendar = (days if not isinstance(days, (int, float)) else F.lit(float(days))) * F.lit(float(cfg.planned_minutes))
     dm, n = F.col("downtime"), F.col("failures")
     return per_machine.select(
         "machine",

@@ -13,7 +13,8 @@ from oeekit.sources.tables import read_table
 
 
 def _rows(df):
-    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+    # Floats compared to 10 significant digits: sums of sums add in another order.
+    return sorted((tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
 
 
 def test_dashboard_matches_standalone_analyses(spark, small_tables):
@@ -31,3 +32,26 @@ def test_dashboard_matches_standalone_analyses(spark, small_tables):
         assert counts.get(name, 0) == df.count(), name
     k = tables["kpi_summary"].collect()[0]
     assert math.isclose(k["oee"] * 480 + k["availability_loss"] + k["performance_loss"] + k["quality_loss"], 480.0, rel_tol=1e-9)
+
+
+def test_dashboard_tables_equal_their_analyses(spark, odd_tables):
+    from oeekit.operators import alerts, breakdowns, output
+    from oeekit.operators.oee import oee_grain
+
+    log = read_table(spark, odd_tables, "production_log")
+    tables = dashboard_tables(log)
+    grain = oee_grain(log)
+    expected = {
+        "kpi_summary": kpis.kpi_summary(log),
+        "threshold_alerts": alerts.threshold_alerts(kpis.kpi_summary(log), log),
+        "machine_reliability": reliability.machine_reliability(log),
+        "downtime_pareto": downtime.downtime_pareto(log),
+        "downtime_by_category": downtime.downtime_by_category(log),
+        "downtime_by_day_category": downtime.downtime_by_day_category(log),
+        "output_by_day": output.output_by_day(log),
+        "scrap_by_product": output.scrap_by_product(log),
+        "oee_by_machine": breakdowns.oee_by_machine(grain),
+        "machine_status": reliability.machine_status(log),
+    }
+    for name, df in expected.items():
+        assert _rows(tables[name]) == _rows(df), name
