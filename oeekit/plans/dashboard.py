@@ -1,12 +1,11 @@
 """The dashboard refresh: everything the OEE dashboard shows after a filter change.
 
-The selection (period and dimensions) is scanned once, with the period pushed into the
-Parquet reader, and reduced to one detail aggregate per (grain key, fault code,
-description, category, department) with summed measures and row, stop and timed-row
-counts. That aggregate is checkpointed to the shared checkpoint folder; the grain key
-groups, KPIs, alerts, breakdowns, Pareto, reliability, rankings and trends are all
-computed from it, so the log is read once (plus the comparison period) however many
-tables the dashboard shows.
+The selection (period and dimensions) is one filtered scan of the log, with the period
+pushed into the Parquet reader. The grain key groups of the selection, the one large
+shuffle, are computed once and written as Parquet to the shared checkpoint folder; every
+KPI, alert, ranking and trend table then reads the columns it needs from there instead
+of the log. Breakdowns that need raw rows (downtime by category, output, Pareto) read the
+selection directly.
 """
 
 from __future__ import annotations
@@ -19,34 +18,9 @@ from pyspark.sql import functions as F
 from oeekit.config import DEFAULT_CONFIG, OeeConfig
 from oeekit.operators import alerts, breakdowns, downtime, output, rankings, reliability, trends
 from oeekit.operators.kpis import KPI_COLUMNS, kpis_from_groups, loss_waterfall, oee_target_gap
-from oeekit.functions.columns import nz
-from oeekit.operators.oee import GRAIN_COLUMNS, keys_present, oee_factors, oee_losses
-from oeekit.schema import GRAIN_KEYS
+from oeekit.operators.oee import GRAIN_COLUMNS, grain_with_flag
 from oeekit.operators.selection import dimension_condition, in_period, period_bounds
-
-
-DETAIL_KEYS = GRAIN_KEYS + ["fault_code", "fault_description", "fault_category", "department"]
-
-
-def selection_detail(selection: DataFrame) -> DataFrame:
-    """Per detail key: summed measures, rows, rows with a downtime value, stops (rows with
-    downtime > 0) and their minutes. Every dashboard table is a rollup of this."""
-    return selection.groupBy(*DETAIL_KEYS).agg(
-        F.sum(nz("downtime")).alias("downtime"),
-        F.sum(nz("quantity")).alias("quantity"),
-        F.sum(nz("scrap")).alias("scrap"),
-        F.count(F.lit(1)).alias("log_rows"),
-        F.count("downtime").alias("timed_rows"),
-        F.count_if(F.col("downtime") > 0).alias("incidents"),
-        F.sum(F.when(F.col("downtime") > 0, F.col("downtime")).otherwise(0.0)).alias("stop_minutes"),
-    )
-
-
-def _groups_from_detail(detail: DataFrame, cfg: OeeConfig) -> DataFrame:
-    sums = detail.groupBy(*GRAIN_KEYS).agg(
-        *[F.sum(c).alias(c) for c in ("downtime", "quantity", "scrap", "incidents", "log_rows")]
-    )
-    return oee_losses(oee_factors(sums, cfg), cfg).withColumn("in_grain", keys_present())
+from oeekit.plans.scratch import materialize
 
 
 def dashboard_tables(
@@ -64,26 +38,13 @@ def dashboard_tables(
     """Every dashboard table for one selection, by name."""
     lo, hi = period_bounds(log, preset, today, start, end)
     dims = F.coalesce(dimension_condition(lines, machines, operators, products), F.lit(False))
-    detail = selection_detail(log.where(in_period(lo, hi) & dims)).checkpoint()
-    groups = _groups_from_detail(detail, cfg)
+    selection = log.where(in_period(lo, hi) & dims)
+    groups = materialize(grain_with_flag(selection, cfg), "dashboard-groups")
     grain = groups.where("in_grain").select(*GRAIN_COLUMNS)
     kpis = kpis_from_groups(groups, [], cfg).select(*KPI_COLUMNS)
     daily = breakdowns.oee_by_day(grain)
     trend = trends.oee_trend(daily)
-    # The detail carries summed downtime, quantity and scrap under the log's names, so the
-    # breakdowns that only sum them read it as they would read log rows.
-    alert_rows = alerts.threshold_alerts(kpis, detail, cfg)
-    pareto_groups = (
-        detail.where(F.col("fault_code").isNotNull() & F.col("fault_description").isNotNull() & F.col("fault_category").isNotNull())
-        .groupBy(*downtime.PARETO_KEYS)
-        .agg(F.sum("downtime").alias("downtime"), F.sum("timed_rows").alias("occurrences"))
-    )
-    stops = (
-        detail.where(F.col("machine").isNotNull() & (F.col("incidents") > 0))
-        .groupBy("machine")
-        .agg(F.sum("incidents").alias("failures"), F.sum("stop_minutes").alias("downtime"))
-    )
-    days = detail.select(F.greatest(F.lit(1), F.count_distinct("day")).cast("double")).scalar()
+    alert_rows = alerts.threshold_alerts(kpis, selection, cfg)
     tables = {
         "kpi_summary": kpis,
         "loss_waterfall": loss_waterfall(kpis, cfg),
@@ -103,15 +64,15 @@ def dashboard_tables(
         "operator_profile": breakdowns.operator_profile(grain),
         "oee_machine_week": breakdowns.oee_machine_week(grain),
         "oee_product_day": breakdowns.oee_product_day(grain),
-        "downtime_by_category": downtime.downtime_by_category(detail),
-        "downtime_by_department": downtime.downtime_by_department(detail),
-        "downtime_by_day_category": downtime.downtime_by_day_category(detail),
-        "downtime_pareto": downtime.pareto_from_groups(pareto_groups),
-        "output_by_day": output.output_by_day(detail, cfg),
-        "output_by_day_line": output.output_by_day_line(detail),
-        "scrap_by_day": output.scrap_by_day(detail, cfg),
-        "scrap_by_product": output.scrap_by_product(detail, cfg),
-        "machine_reliability": reliability.reliability_from_stops(stops, days, cfg),
+        "downtime_by_category": downtime.downtime_by_category(selection),
+        "downtime_by_department": downtime.downtime_by_department(selection),
+        "downtime_by_day_category": downtime.downtime_by_day_category(selection),
+        "downtime_pareto": downtime.downtime_pareto(selection),
+        "output_by_day": output.output_by_day(selection, cfg),
+        "output_by_day_line": output.output_by_day_line(selection),
+        "scrap_by_day": output.scrap_by_day(selection, cfg),
+        "scrap_by_product": output.scrap_by_product(selection, cfg),
+        "machine_reliability": reliability.machine_reliability(selection, cfg),
     }
     if lo is not None and hi is not None:
         tables["compare_periods"] = alerts.compare_periods(log, lo, hi, cfg=cfg)

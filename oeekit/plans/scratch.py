@@ -6,7 +6,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -23,3 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     return posixpath.join(checkpoint_root(spark), "oeekit", purpose, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Like a reliable checkpoint it cuts the lineage (a lost executor does not recompute
+    the shuffles behind it), but the result is columnar: each later reader scans only the
+    columns it needs.
+    """
+    spark = df.sparkSession
+    folder = new_scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
