@@ -1,7 +1,7 @@
 """Run one analysis over a folder of Parquet tables and write its result as Parquet.
 
-    spark-submit --py-files oeekit.zip -m oeekit downtime_pareto /data/tables /data/out/pareto
     python -m oeekit kpi_summary /data/tables /data/out/kpis
+    spark-submit --py-files oeekit.zip oeekit/__main__.py downtime_pareto /data/tables /data/out/pareto
 
 The analysis names are those of `oeekit.plans.tables` without the `_table` suffix.
 """
