@@ -96,14 +96,18 @@ def test_quoted_cell_spanning_lines_and_rejections(spark):
     assert outcomes == {"multi.csv": ("imported", True), "noqty.csv": ("rejected", None), "semi.csv": ("rejected", None)}
 
 
-def test_small_blocks_give_the_same_records(spark, small_tables):
-    # Quote parity carried across many tiny blocks must not change any record.
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_small_blocks_give_the_same_records(spark, data_dir, tables):
+    # Quote parity carried across many tiny blocks must not change any record; the odd
+    # tables add copied lines and quoted cells spanning lines.
     from oeekit.sources.reports import report_records
 
-    lines = read_table(spark, small_tables, "report_lines")
+    lines = read_table(spark, os.path.join(data_dir, tables), "report_lines")
+    lines = lines.unionByName(lines.where("line_no % 7 = 0"))
     a = {(r["file"], r["line_no"], r["text"]) for r in report_records(lines).collect()}
-    b = {(r["file"], r["line_no"], r["text"]) for r in report_records(lines, block_lines=3).collect()}
-    assert a == b
+    b = [(r["file"], r["line_no"], r["text"]) for r in report_records(lines, block_lines=3).collect()]
+    assert a == set(b) and len(b) == len(a)
+    assert any("\n" in t for _, _, t in b) or tables == "sf0.001"
 
 
 def test_reading_raw_report_files(spark, tmp_path):
