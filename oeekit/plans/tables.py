@@ -55,44 +55,55 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def oee_grain_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OEE and its losses per day, line, machine, product and operator."""
     return _grain(spark, tables_dir)
 
 
 def kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline KPI record of the whole log."""
     return _kpis(spark, tables_dir)
 
 
 def kpi_by_month_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline KPIs of each calendar month."""
     return kpis.kpi_by_month(_log(spark, tables_dir))
 
 
 def kpi_by_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline KPIs of each machine, against its own calendar."""
     return kpis.kpi_by_machine(_log(spark, tables_dir))
 
 
 def kpi_by_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline KPIs of each production line."""
     return kpis.kpi_by_line(_log(spark, tables_dir))
 
 
 def loss_waterfall_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned time split into the three mean losses and the useful time left."""
     return kpis.loss_waterfall(_kpis(spark, tables_dir))
 
 
 def oee_target_gap_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of overall OEE from the 80 % target, with its band."""
     return kpis.oee_target_gap(_kpis(spark, tables_dir))
 
 
 def six_sigma_by_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DPMO and sigma level per product."""
     return kpis.six_sigma_by_product(_log(spark, tables_dir))
 
 
 def period_report_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header table of the period report: period, days and eight KPIs."""
+
     from oeekit.plans.report import report_summary
 
     return report_summary(_log(spark, tables_dir))
 
 
 def period_report_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily table of the period report with a colour band."""
     return breakdowns.period_report_daily(_grain(spark, tables_dir))
 
 
@@ -100,54 +111,67 @@ def period_report_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def oee_by_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series of mean OEE factors."""
     return _daily(spark, tables_dir)
 
 
 def oee_by_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean OEE and factors per machine."""
     return breakdowns.oee_by_machine(_grain(spark, tables_dir))
 
 
 def oee_by_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean OEE per product with the floor flag."""
     return breakdowns.oee_by_product(_grain(spark, tables_dir))
 
 
 def oee_by_operator_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean OEE per operator with the floor flag."""
     return breakdowns.oee_by_operator(_grain(spark, tables_dir))
 
 
 def operator_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per operator, the four mean ratios in percent (long form)."""
     return breakdowns.operator_profile(_grain(spark, tables_dir))
 
 
 def oee_machine_week_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine x ISO week matrix of mean OEE (long form)."""
     return breakdowns.oee_machine_week(_grain(spark, tables_dir))
 
 
 def oee_product_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product x day matrix of mean OEE (long form)."""
     return breakdowns.oee_product_day(_grain(spark, tables_dir))
 
 
 def oee_by_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean OEE and factors per line with its number of machines."""
     return breakdowns.oee_by_line(_grain(spark, tables_dir))
 
 
 def operator_product_oee_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operator x product matrix of mean OEE (long form)."""
     return breakdowns.operator_product_oee(_grain(spark, tables_dir))
 
 
 def oee_machine_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine x day matrix of the four mean ratios (long form)."""
     return breakdowns.oee_machine_day(_grain(spark, tables_dir))
 
 
 def best_machines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three machines with the highest mean OEE."""
     return rankings.best_machines(_grain(spark, tables_dir))
 
 
 def worst_machines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three machines with the lowest mean OEE, ranked in the full ranking."""
     return rankings.worst_machines(_grain(spark, tables_dir))
 
 
 def machine_day_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machine-days breaking the OEE floor, availability floor or downtime ceiling."""
     return alerts.machine_day_alerts(_grain(spark, tables_dir))
 
 
@@ -155,78 +179,98 @@ def machine_day_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def downtime_by_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downtime and share per fault category."""
     return downtime.downtime_by_category(_log(spark, tables_dir))
 
 
 def downtime_by_department_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downtime per responsible department."""
     return downtime.downtime_by_department(_log(spark, tables_dir))
 
 
 def downtime_by_day_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downtime per day and fault category."""
     return downtime.downtime_by_day_category(_log(spark, tables_dir))
 
 
 def downtime_by_machine_type_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downtime, stops and machines per machine type."""
     return downtime.downtime_by_machine_type(_log(spark, tables_dir))
 
 
 def downtime_by_week_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downtime per ISO year, week and fault category."""
     return downtime.downtime_by_week_category(_log(spark, tables_dir))
 
 
 def downtime_breach_days_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose downtime over all machines exceeds the ceiling."""
     return downtime.downtime_breach_days(_log(spark, tables_dir))
 
 
 def downtime_pareto_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pareto of stoppage causes with cumulative share."""
     return downtime.downtime_pareto(_log(spark, tables_dir))
 
 
 def downtime_pareto_by_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine Pareto of fault codes."""
     return downtime.downtime_pareto_by_machine(_log(spark, tables_dir))
 
 
 def top_faults_per_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's three fault codes with the most downtime."""
     return downtime.top_faults_per_machine(_log(spark, tables_dir))
 
 
 def downtime_percentiles_by_fault_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate stop-length percentiles per fault code."""
     return downtime.downtime_percentiles_by_fault(_log(spark, tables_dir))
 
 
 def stoppage_streaks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive stopped days per machine."""
     return downtime.stoppage_streaks(_log(spark, tables_dir))
 
 
 def output_by_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily units, scrap, good units and scrap rate against capacity."""
     return output.output_by_day(_log(spark, tables_dir))
 
 
 def output_by_day_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per day and line."""
     return output.output_by_day_line(_log(spark, tables_dir))
 
 
 def scrap_by_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily scrap rate against the ceiling."""
     return output.scrap_by_day(_log(spark, tables_dir))
 
 
 def scrap_by_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrap rate per product against the ceiling."""
     return output.scrap_by_product(_log(spark, tables_dir))
 
 
 def scrap_by_machine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrap rate per machine against the ceiling."""
     return output.scrap_by_machine(_log(spark, tables_dir))
 
 
 def machine_reliability_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures, MTBF, MTTR and availability per machine that stopped."""
     return reliability.machine_reliability(_log(spark, tables_dir))
 
 
 def machine_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each machine's status on the log's last day."""
     return reliability.machine_status(_log(spark, tables_dir))
 
 
 def approx_distinct_by_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct machines, operators and products per line."""
+
     from oeekit.operators.cardinality import approx_distinct_by_line
 
     return approx_distinct_by_line(_log(spark, tables_dir))
@@ -236,28 +280,34 @@ def approx_distinct_by_line_table(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def threshold_alerts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plant alerts over the KPI record of the whole log."""
     log = _log(spark, tables_dir)
     return alerts.threshold_alerts(kpis.kpi_summary(log), log)
 
 
 def alert_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert badge: CRIT and WARN counts."""
     log = _log(spark, tables_dir)
     return alerts.alert_status(alerts.threshold_alerts(kpis.kpi_summary(log), log))
 
 
 def oee_moving_average_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily OEE with its seven-row moving average."""
     return trends.oee_moving_average(_daily(spark, tables_dir))
 
 
 def oee_trend_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of daily OEE."""
     return trends.oee_trend(_daily(spark, tables_dir))
 
 
 def oee_forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day forecast from the trend of daily OEE."""
     return trends.oee_forecast(trends.oee_trend(_daily(spark, tables_dir)))
 
 
 def machine_oee_trend_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares OEE trend per machine."""
     return trends.machine_oee_trend(_grain(spark, tables_dir))
 
 
@@ -269,11 +319,13 @@ def _last_month(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date]
 
 
 def compare_periods_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four mean ratios of the log's last 30 days against the days before."""
     start, end = _last_month(spark, tables_dir)
     return alerts.compare_periods(_log(spark, tables_dir), start, end)
 
 
 def previous_period_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the comparison period before the log's last 30 days."""
     start, end = _last_month(spark, tables_dir)
     return selection.previous_period(_log(spark, tables_dir), start, end)
 
@@ -282,14 +334,17 @@ def previous_period_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_extent_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and date range of the log."""
     return selection.log_extent(_log(spark, tables_dir))
 
 
 def filter_period_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the log's last seven days."""
     return selection.filter_period(_log(spark, tables_dir), "last_7_days")
 
 
 def filter_dimensions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows on the line and product of the first stored row (a sample choice)."""
     # The lines and products of the first log row stand for a user's choice.
     log = _log(spark, tables_dir)
     first = log.orderBy("record_id").select("line", "product").first()
@@ -299,14 +354,17 @@ def filter_dimensions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facet_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cascading choice lists for the filters over the whole log."""
     return selection.facet_values(_log(spark, tables_dir))
 
 
 def search_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows where any field matches 'électrique' or 'capteur', ignoring case."""
     return selection.search_log(_log(spark, tables_dir), "électrique|capteur")
 
 
 def browse_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole log, newest day first."""
     return selection.browse_log(_log(spark, tables_dir))
 
 
@@ -314,22 +372,27 @@ def browse_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_quality_checks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking the write rules, one row per rule broken."""
     return audit.log_quality_checks(_log(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
 def duplicate_log_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of re-imported copies."""
     return audit.duplicate_log_rows(_log(spark, tables_dir))
 
 
 def fault_code_corrections_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault codes that miss the catalogue only by case or padding."""
     return audit.fault_code_corrections(_log(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
 def late_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows stored more than two days after their production day."""
     return audit.late_rows(_log(spark, tables_dir))
 
 
 def enrich_log_faults_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fault details of log rows completed from the catalogue."""
     return entries.enrich_log_faults(_log(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
@@ -337,26 +400,31 @@ def enrich_log_faults_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_csv_reports_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of every uploaded CSV report."""
     return ingest.import_csv_reports(read_table(spark, tables_dir, "report_lines")).rows
 
 
 def ingest_workbooks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows of every uploaded workbook's first sheet."""
     return ingest.import_workbooks(read_table(spark, tables_dir, "workbook_cells")).rows
 
 
 def import_outcomes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One import verdict per uploaded file."""
     return ingest.all_import_outcomes(
         read_table(spark, tables_dir, "report_lines"), read_table(spark, tables_dir, "workbook_cells")
     )
 
 
 def append_manual_entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-keyed entries that can be stored, completed from the catalogue."""
     return ingest.check_entries(
         read_table(spark, tables_dir, "manual_entries"), _catalogue(spark, tables_dir)
     ).accepted
 
 
 def manual_entry_rejects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-keyed entries that cannot be stored, with the first rule broken."""
     return ingest.check_entries(
         read_table(spark, tables_dir, "manual_entries"), _catalogue(spark, tables_dir)
     ).rejects
@@ -374,6 +442,8 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def refresh_oee_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The OEE grain as kept by its stream over the log."""
+
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_grain, start_grain_refresh
 
@@ -383,6 +453,8 @@ def refresh_oee_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI record as kept by its stream over the log."""
+
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_kpis, start_grain_refresh
 
@@ -392,6 +464,8 @@ def stream_kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The breach days as kept by their stream over the log."""
+
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_breach_days, start_breach_refresh
 
@@ -401,6 +475,8 @@ def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the CSV reports imported by the streaming ingest."""
+
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_report_ingest
 
@@ -411,6 +487,8 @@ def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries stored by the streaming entry ingest."""
+
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_entry_ingest
 
