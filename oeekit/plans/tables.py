@@ -96,7 +96,6 @@ def six_sigma_by_product_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 def period_report_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header table of the period report: period, days and eight KPIs."""
-
     from oeekit.plans.report import report_summary
 
     return report_summary(_log(spark, tables_dir))
@@ -270,7 +269,6 @@ def machine_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_by_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct machines, operators and products per line."""
-
     from oeekit.operators.cardinality import approx_distinct_by_line
 
     return approx_distinct_by_line(_log(spark, tables_dir))
@@ -443,7 +441,6 @@ def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def refresh_oee_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The OEE grain as kept by its stream over the log."""
-
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_grain, start_grain_refresh
 
@@ -454,7 +451,6 @@ def refresh_oee_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI record as kept by its stream over the log."""
-
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_kpis, start_grain_refresh
 
@@ -465,7 +461,6 @@ def stream_kpi_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The breach days as kept by their stream over the log."""
-
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.refresh import current_breach_days, start_breach_refresh
 
@@ -476,7 +471,6 @@ def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the CSV reports imported by the streaming ingest."""
-
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_report_ingest
 
@@ -488,7 +482,6 @@ def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries stored by the streaming entry ingest."""
-
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_entry_ingest
 
