@@ -68,6 +68,42 @@ def fault_code_corrections(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_report_files(report_lines: DataFrame) -> DataFrame:
+    """Uploaded report files whose content repeats another file's exactly, under another
+    name: importing both stores every row twice. One row per such file with `copy_of`,
+    the smallest file name holding the same content, and its number of lines.
+
+    Files are first grouped by a fingerprint (line count and sums of independent hashes
+    of their (line_no, text) pairs), computed by partial aggregation, so no file is
+    gathered in one task. Within a fingerprint group every file is then compared line by
+    line with the group's first file through an equi-join on (fingerprint, line_no, text),
+    so only exact copies are reported and no pairs of files are formed.
+    """
+    lines = report_lines.select("file", "line_no", "text").distinct()
+    pair = F.struct("line_no", "text")
+    low32 = F.lit(0xFFFFFFFF)
+    h64 = F.xxhash64(pair)
+    # Sums of 32-bit pieces cannot overflow a bigint below 2^31 lines per file.
+    prints = lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(h64.bitwiseAND(low32)).alias("_h1"),
+        F.sum(F.shiftrightunsigned(h64, 32)).alias("_h2"),
+        F.sum(F.hash(pair).cast("bigint").bitwiseAND(low32)).alias("_h3"),
+    )
+    fp = ["lines", "_h1", "_h2", "_h3"]
+    firsts = prints.groupBy(*fp).agg(F.min("file").alias("copy_of"), F.count(F.lit(1)).alias("_files"))
+    candidates = prints.join(firsts.where(F.col("_files") > 1), fp).where(F.col("file") != F.col("copy_of"))
+    cand_lines = lines.join(candidates.select("file", "copy_of", "lines"), "file")
+    first_lines = lines.select(F.col("file").alias("copy_of"), "line_no", F.col("text").alias("_first_text"))
+    matched = (
+        cand_lines.join(first_lines, ["copy_of", "line_no"])
+        .where(F.col("text") == F.col("_first_text"))
+        .groupBy("file", "copy_of", "lines")
+        .agg(F.count(F.lit(1)).alias("_matched"))
+    )
+    return matched.where(F.col("_matched") == F.col("lines")).select("file", "copy_of", "lines")
+
+
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
     """Groups of two or more rows with identical content (all columns but record_id and
     created_at; two nulls agree): first id, number of copies, all ids ascending and the
@@ -146,3 +182,12 @@ SELECT c.fault_code, k.catalogue_code, c.rows, c.downtime
 FROM codes c JOIN known k ON upper(trim(c.fault_code, ' \t\n\r' || chr(11) || chr(12))) = k.norm
 WHERE c.fault_code NOT IN (SELECT fault_code FROM fault_codes)
 """
+DUPLICATE_REPORT_FILES_SQL = """
+WITH lines AS (SELECT DISTINCT file, line_no, text FROM report_lines),
+content AS (
+  SELECT file, COUNT(*)::BIGINT AS lines, string_agg(line_no || chr(1) || text, chr(2) ORDER BY line_no) AS body
+  FROM lines GROUP BY file
+),
+firsts AS (SELECT body, MIN(file) AS copy_of FROM content GROUP BY body)
+SELECT c.file, f.copy_of, c.lines FROM content c JOIN firsts f USING (body) WHERE c.file <> f.copy_of
+"""

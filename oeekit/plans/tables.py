@@ -384,6 +384,11 @@ def fault_code_corrections_table(spark: SparkSession, tables_dir: str) -> DataFr
     return audit.fault_code_corrections(_log(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
+def duplicate_report_files_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded report files that repeat another file's content under a new name."""
+    return audit.duplicate_report_files(read_table(spark, tables_dir, "report_lines"))
+
+
 def late_rows_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows stored more than two days after their production day."""
     return audit.late_rows(_log(spark, tables_dir))

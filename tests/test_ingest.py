@@ -202,3 +202,13 @@ def test_cleaning_is_idempotent(spark, odd_tables):
         return (r["file"], tuple(repr(r[c]) for c in ROW_COLUMNS))
 
     assert sorted(key(r) for r in again) == sorted(key(r) for r in first)
+
+
+def test_duplicate_report_files(spark):
+    # Made-up uploads: b.csv and c.csv repeat a.csv; d.csv differs in one cell only.
+    from oeekit.operators.audit import duplicate_report_files
+
+    body = ["day,quantity,downtime", "2026-01-05,10,0", "2026-01-06,12,5"]
+    files = {"a.csv": body, "b.csv": body, "c.csv": body, "d.csv": body[:2] + ["2026-01-06,12,6"]}
+    got = {(r["file"], r["copy_of"], r["lines"]) for r in duplicate_report_files(_lines(spark, files)).collect()}
+    assert got == {("b.csv", "a.csv", 3), ("c.csv", "a.csv", 3)}
