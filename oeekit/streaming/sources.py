@@ -25,3 +25,21 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
 def table_schema(spark: SparkSession, tables_dir: str, name: str) -> StructType:
     """The stored schema of a table (read from its Parquet footer)."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).schema
+
+
+def stream_log_table(spark: SparkSession, table: str) -> DataFrame:
+    """Stream the rows appended to the stored log table (see `oeekit.sinks.store`), with
+    the log's 17 columns."""
+    from oeekit.schema import LOG_COLUMNS
+
+    return spark.readStream.table(table).select(*LOG_COLUMNS)
+
+
+def state_dir_for(spark: SparkSession, table: str, root: str) -> str:
+    """Where state derived from the log table lives for its current generation: emptying
+    the log raises the generation, so streams started afterwards begin from scratch."""
+    import posixpath
+
+    from oeekit.sinks.store import log_generation
+
+    return posixpath.join(root, table, f"gen={log_generation(spark, table)}")

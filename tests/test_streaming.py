@@ -115,3 +115,26 @@ def test_compaction_keeps_the_current_table(spark, small_tables):
     assert _rows(current_grain(spark, state)) == _rows(oee_grain(log))
     compact(spark, os.path.join(state, "groups"), GRAIN_KEYS)
     assert _rows(current_kpis(spark, state)) == _rows(kpi_summary(log))
+
+
+def test_stream_over_the_log_table_starts_over_after_truncation(spark, small_tables):
+    import uuid
+
+    from oeekit.sinks.store import append_log, read_log, truncate_log
+    from oeekit.streaming.sources import state_dir_for, stream_log_table
+
+    table = "log_" + uuid.uuid4().hex[:12]
+    root = tempfile.mkdtemp(prefix="log-state-")
+    log = read_table(spark, small_tables, "production_log").drop("record_id", "created_at")
+    append_log(spark, log.where("day < '2025-07-01'"), table, "first")
+    append_log(spark, log.where("day >= '2025-07-01'"), table, "second")
+    state = state_dir_for(spark, table, root)
+    start_grain_refresh(stream_log_table(spark, table), state).awaitTermination()
+    assert _rows(current_grain(spark, state)) == _rows(oee_grain(read_log(spark, table)))
+
+    truncate_log(spark, table)
+    append_log(spark, log.where("day >= '2026-01-01'"), table, "third")
+    fresh = state_dir_for(spark, table, root)
+    assert fresh != state
+    start_grain_refresh(stream_log_table(spark, table), fresh).awaitTermination()
+    assert _rows(current_grain(spark, fresh)) == _rows(oee_grain(read_log(spark, table)))
