@@ -18,13 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with nulls are ignored; a node without edges to others gets no row.
     """
     current = materialize(_distinct(edges), "components")
-    before = None
-    while True:
+    while not _settled(current):
         current = materialize(_distinct(_small_star(_distinct(_large_star(current)))), "components")
-        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     below = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return below.union(below.select(F.col("component").alias("node"), "component").distinct())
 
@@ -34,6 +29,15 @@ def _distinct(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs under one node only, which hangs under none."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    ups = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ups.where("up > 1 OR (up = 1 AND down = 1)").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))

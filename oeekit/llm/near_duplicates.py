@@ -3,10 +3,10 @@
 Each distinct set of word shingles gets a SuperMinHash signature (Ertl 2017): an element's
 values come from one random permutation of the signature's places, so later values are larger
 and a set is finished as soon as none of its places can fall further. Bands of the signature
-propose sets to compare. In every band group one set, the hub, is compared with all others
-and leaves the group; groups whose members are already connected need nothing more, and what
-remains is compared pair by pair once that is little work. So no link that a band proposes is
-lost and large groups of copies cost one comparison a member, not one a pair.
+propose sets to compare, and sets that bands connect, directly or not, form a group. Within a
+group whole sets are compared in blocks inside the tasks, which return links, not pairs. In a
+group of several blocks, the set that shares most bands is compared with all others first;
+those linked to it need no further comparison among themselves.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from oeekit.sources.tables import read_table
 PLACES, BANDS = 128, 32
 #: Shingles that are worked on at once.
 CHUNK = 1 << 16
-#: Pairs for each row of the band groups up to which the rest is compared pair by pair.
-FEW_PAIRS = 3
+#: Shingles in a block of sets that one step compares.
+BLOCK = 1 << 18
 
 _STEP = 0x9E3779B97F4A7C15
 
@@ -108,14 +108,14 @@ def _signed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(set_key, text) to (set_key, shingles)."""
+    """(family, weight, set_key, text) to (family, weight, set_key, shingles)."""
     for batch in batches:
-        found = {row: shingle_set(words, width) for row, words in row_words(batch.column(1), fold_case=True)}
+        found = {row: shingle_set(words, width) for row, words in row_words(batch.column(3), fold_case=True)}
         none = np.zeros(0, np.uint64)
         values = [found.get(row, none) for row in range(batch.num_rows)]
         ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([none, *values]).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["set_key", "shingles"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], ["family", "weight", "set_key", "shingles"])
 
 
 def near_duplicates(
@@ -145,17 +145,24 @@ def near_duplicates(
     filled = signed.where("n_shingles > 0")
     groups = filled.groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"))
     banded = filled.select("set_key", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo <> hi")
-    members = materialize(banded.join(shared.select("band"), "band"), "band-groups")
-    wanted = members.select("set_key").distinct().join(groups, "set_key").select("text_key", "set_key")
-    texts = source.select("text_key", "text").join(wanted, "text_key").select("set_key", "text")
+    shared = banded.groupBy("band").agg(F.min("set_key").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = materialize(
+        banded.join(shared, "band").groupBy("set_key", "b").agg(F.sum("n").alias("weight")), "band-groups"
+    )
+    grouped = connected_components(members.select(F.col("set_key").alias("a"), "b"))
+    weights = members.groupBy("set_key").agg(F.sum("weight").alias("weight"))
+    wanted = grouped.join(weights, grouped.node == weights.set_key).join(groups, "set_key")
+    texts = source.select("text_key", "text").join(wanted, "text_key").select("component", "weight", "set_key", "text")
     sets = materialize(
-        texts.mapInArrow(lambda batches: _sets(batches, width), "set_key bigint, shingles array<bigint>")
+        texts.mapInArrow(
+            lambda batches: _sets(batches, width),
+            "family bigint, weight bigint, set_key bigint, shingles array<bigint>",
+        )
         .groupBy("set_key")
-        .agg(F.first("shingles").alias("shingles")),
+        .agg(*(F.first(c).alias(c) for c in ("family", "weight", "shingles"))),
         "shingle-sets",
     )
-    linked = _linked_sets(members, sets, percent)
+    linked = connected_components(_links(sets, percent))
     component = linked.join(groups, F.col("node") == F.col("set_key")).groupBy("component").agg(F.min("least_id").alias("first_id"))
     found = linked.join(component, "component").select(F.col("node").alias("set_key"), "first_id")
     firsts = groups.join(found, "set_key", "left").select("set_key", F.coalesce("first_id", "least_id").alias("first_id"))
@@ -165,58 +172,89 @@ def near_duplicates(
     )
 
 
-def _linked_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (node, component) of the sets that confirmed links connect.
-
-    `members` (band, set_key) proposes pairs: those that share a band.
-    """
-    spark = members.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    components = spark.createDataFrame([], "node bigint, component bigint")
-    while True:
-        placed = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-            "band", "set_key", F.coalesce("component", "set_key").alias("component")
-        )
-        groups = (
-            placed.groupBy("band", "component")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("band")
-            .agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-            .where("parts > 1")
-        )
-        members = materialize(placed.join(groups.select("band"), "band"), "open-groups")
-        rows, pairs = groups.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()
-        if not rows:
-            return components
-        if pairs <= FEW_PAIRS * rows:
-            other = members.select("band", F.col("set_key").alias("b"), F.col("component").alias("other"))
-            close = members.join(other, "band").where("component < other").select(F.col("set_key").alias("a"), "b")
-            return connected_components(links.union(_confirmed(close.distinct(), sets, percent)))
-        degree = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count(F.lit(1)).alias("degree"))
-        ranked = members.join(degree, "set_key", "left").select("band", F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "set_key", "component").alias("hub"))
-        hubs = ranked.groupBy("band").agg(F.max("hub").alias("hub")).select(
-            "band", F.col("hub.set_key").alias("hub"), F.col("hub.component").alias("hub_component")
-        )
-        around = members.join(hubs, "band").where("set_key <> hub")
-        stars = around.where("component <> hub_component").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))
-        links = materialize(links.union(_confirmed(stars.distinct(), sets, percent)), "links")
-        components = connected_components(links)
-        members = materialize(around.select("band", "set_key"), "band-groups")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - F.col("common")
-    return (
-        pairs.join(right, "b")
-        .join(left, "a")
-        .select("a", "b", common.alias("common"), "left", "right")
-        .where(100 * F.col("common") >= percent * union)
-        .select("a", "b")
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets of each family."""
+    sizes = sets.groupBy("family").agg(
+        F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("blocks"), F.max(F.struct("weight", "set_key")).alias("hub")
+    )
+    sized = sets.join(sizes.select("family", "blocks", F.col("hub.set_key").alias("hub")), "family")
+    whole = sized.where("blocks = 1").select(
+        "family", F.lit(0).alias("part"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "set_key", "shingles"
+    )
+    large = sized.where("blocks > 1")
+    hubs = large.where("set_key = hub").select("hub", F.col("shingles").alias("other"))
+    common = F.size(F.array_intersect("shingles", "other"))
+    near = 100 * F.col("common") >= percent * (F.size("shingles") + F.size("other") - F.col("common"))
+    compared = materialize(
+        large.join(hubs, "hub").withColumn("common", common).withColumn("near", near).drop("other", "common"), "large-groups"
     )
+    rest = compared.where("NOT near")
+    chunks = rest.groupBy("family").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).alias("chunks"))
+    pieces = compared.join(chunks, "family")
+    block, chunk = F.expr("pmod(xxhash64(set_key), blocks)"), F.expr("pmod(xxhash64(set_key, 1), chunks)")
+    asked = pieces.where("NOT near").select(
+        "family", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), chunk.alias("chunk"), F.lit(True).alias("asks"), F.lit(False).alias("answers"), "set_key", "shingles", "chunks"
+    )
+    answered = pieces.select(
+        "family", block.alias("block"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"), F.lit(False).alias("asks"), F.lit(True).alias("answers"), "set_key", "shingles", "chunks"
+    )
+    parts = asked.union(answered).select(
+        "family", (F.col("block") * F.col("chunks") + F.col("chunk") + 1).alias("part"), "asks", "answers", "set_key", "shingles"
+    )
+    found = (
+        whole.union(parts)
+        .repartition("family", "part")
+        .sortWithinPartitions("family", "part")
+        .mapInArrow(lambda batches: _compared(batches, percent), "a bigint, b bigint")
+    )
+    return found.union(compared.where("near").select("set_key", "hub"))
+
+
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each (family, part) of rows sorted by these: for each set that asks, those
+    that answer and are similar."""
+
+    def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(rows).combine_chunks()
+        asks, answers = (np.flatnonzero(table[c].to_numpy()) for c in ("asks", "answers"))
+        keys, lists = table["set_key"].to_numpy(), table["shingles"].combine_chunks()
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        size = np.diff(ends)
+        owner = np.repeat(answers, size[answers])
+        elements = np.concatenate([values[:0], *(values[ends[i] : ends[i + 1]] for i in answers)])
+        order = np.argsort(elements, kind="stable")
+        elements, owner = elements[order], owner[order]
+        root = np.arange(len(keys))  # of the links found here; only links that join two roots go out
+        a, b = [], []
+        for i in asks:
+            own = values[ends[i] : ends[i + 1]]
+            lo, hi = np.searchsorted(elements, own, "left"), np.searchsorted(elements, own, "right")
+            n = hi - lo
+            at = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common = np.bincount(owner[at], minlength=len(keys))
+            near = np.flatnonzero(100 * common >= percent * (size + size[i] - common))
+            roots, first = np.unique(root[near[common[near] > 0]], return_index=True)
+            new = near[common[near] > 0][first[roots != root[i]]]
+            root[np.isin(root, roots)] = root[i]
+            a.append(np.full(len(new), keys[i]))
+            b.append(keys[new])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([keys[:0], *x])) for x in (a, b)], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        families, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        cuts = np.flatnonzero((np.diff(families) != 0) | (np.diff(parts) != 0)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if held and (families[lo], parts[lo]) != last:
+                yield links(held)
+                held = []
+            held.append(batch.slice(lo, hi - lo))
+            last = (families[lo], parts[lo])
+    if held:
+        yield links(held)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
