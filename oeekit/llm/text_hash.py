@@ -52,7 +52,7 @@ class Words(NamedTuple):
     """The words of rows first_row to first_row + len(counts) - 1 of a column, in order.
 
     counts has the words of each row; a long row continues over several blocks. starts and
-    ends are byte positions in data.
+    ends are byte positions in data, and so are bounds, where each row begins and the last ends.
     """
 
     first_row: int
@@ -61,6 +61,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +120,7 @@ def _words(data: np.ndarray, rows: np.ndarray, first_row: int, fold_case: bool)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_CODE_LOWER if fold_case else _CODE)[data] * power[: len(data)], out=total[1:])
     hashes = mix64((total[ends] - total[starts]) * inverse[starts])
-    return Words(first_row, np.diff(np.searchsorted(starts, rows)), hashes, starts, ends, data)
+    return Words(first_row, np.diff(np.searchsorted(starts, rows)), hashes, starts, ends, data, rows)
 
 
 def row_words(column: pa.Array, fold_case: bool) -> Iterator[tuple[int, np.ndarray]]:
