@@ -83,7 +83,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .agg(F.max(F.struct("idf", F.col("key_word_at").alias("at"), "word")).alias("rare"))
     )
     index = F.broadcast(notices.join(rarest, "phrase").select("label", "phrase", "notice", "key", "key_at", "rare"))
-    candidates = read.where("words IS NOT NULL").join(index, F.expr("array_contains(words, rare.word)"))
+    present = read.where("words IS NOT NULL").select("row", "words", F.explode("known").alias("word"))
+    candidates = present.join(index, F.col("word") == F.col("rare.word"))
     places = candidates.withColumn(
         "at", F.explode(F.expr("filter(transform(words, (w, i) -> if(w = rare.word, i - rare.at, -1)), i -> i >= 0)"))
     ).where("slice(words, at + 1, size(key)) = key")
