@@ -115,7 +115,9 @@ def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "sour
     full = F.expr("aggregate(used, 0L, (n, p) -> n + p.words) = size")
     words = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
     cut = used.select("row", "used", full.alias("whole")).join(held, "row").withColumn("words", F.when(~F.col("whole"), words))
-    piece = F.expr("array_join(flatten(transform(used, p -> slice(words, int(p.first + 1), int(p.words)))), '')")
+    # The outer array binds the split text, which would be split again for each part otherwise.
+    parts = "flatten(transform(used, p -> slice(split, int(p.first + 1), int(p.words))))"
+    piece = F.expr(f"transform(array(words), split -> array_join({parts}, ''))[0]")
     new_text = F.when(F.col("whole"), text).otherwise(piece)
     return cut.select(*(new_text.alias(n) if n == text_col else F.col("doc")[n].alias(n) for n in names))
 

@@ -157,7 +157,7 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, end:
                 part = next(parts, None)
             packer.add(doc, total[0], total, np.append(run, np.uint32(end)))
             total[0] += len(run) + 1
-            if len(packer.out) >= 10_000:
+            if len(packer.out) >= (1_000 if with_ids else 10_000):
                 yield packer.batch()
     packer.pour()
     yield packer.batch()
