@@ -85,3 +85,13 @@ def drop_ws(c: Column) -> Column:
 def blank(c: Column) -> Column:
     """True for null, empty or whitespace-only text."""
     return c.isNull() | (F.length(strip_ws(c)) == 0)
+
+
+def plain_number(value: Column) -> Column:
+    """The shortest decimal text of a double, with a decimal point and never an exponent.
+
+    Doubles that need more than 20 digits before the point or 18 behind it keep Spark's text.
+    """
+    text = value.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(F.contains(text, F.lit("E")), F.coalesce(digits, text)).otherwise(text)

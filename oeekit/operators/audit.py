@@ -109,10 +109,12 @@ def duplicate_log_rows(log: DataFrame) -> DataFrame:
     created_at; two nulls agree): first id, number of copies, all ids ascending and the
     first and last storage time.
 
-    The grouping is a partial-then-final hash aggregation, so a content group holding many
-    copies is combined map-side before the shuffle.
+    A count of content hashes, combined before its shuffle, finds the rows that can have a
+    copy; ids are gathered for those only.
     """
-    groups = log.groupBy(*CONTENT_COLUMNS).agg(
+    hashed = log.withColumn("_content", F.xxhash64(*CONTENT_COLUMNS))
+    repeated = hashed.groupBy("_content").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_content")
+    groups = hashed.join(repeated, "_content", "left_semi").groupBy(*CONTENT_COLUMNS).agg(
         F.min("record_id").alias("first_record_id"),
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("record_id")).alias("record_ids"),

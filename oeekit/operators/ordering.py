@@ -6,14 +6,12 @@ tables whose size grows with the log (such as Pareto groups keyed by free-text f
 descriptions) this helper instead:
 
 1. sorts with a range-partitioned shuffle (Spark samples the keys to balance the ranges),
-2. tags each row with its partition and its position inside it,
+2. stores each row once with its partition and its position inside it, since another run of
+   the sort could draw other ranges,
 3. aggregates per partition a row count and a value sum (one row per partition),
 4. turns those into offsets with a window over the per-partition rows only (their number
    is bounded by the shuffle partition count, so broadcasting them is safe), and
 5. adds the offsets to the position and to a running sum inside each partition.
-
-The ordering must be total (include a unique key) so that a recomputed task reproduces
-the same positions.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oeekit.plans.scratch import materialize
+
 
 def ranked_running_total(
     df: DataFrame,
@@ -33,11 +33,12 @@ def ranked_running_total(
     """Add a 1-based global `rank_col` in `order` and `running_col`, the sum of `value`
     over all rows ranked at or before each row; with `total_col`, also the sum of `value`
     over all rows."""
-    tagged = df.orderBy(*order).select(
+    numbered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    tagged = materialize(numbered, "ranked")
     per_part = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce(F.col(value), F.lit(0.0))).alias("_s")
     )

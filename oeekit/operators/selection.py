@@ -9,11 +9,13 @@ month prunes whole folders).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oeekit.functions.columns import utc_wall_clock
+from oeekit.functions.columns import plain_number, utc_wall_clock
 from oeekit.operators.ordering import ranked_running_total
 from oeekit.schema import LOG_SCHEMA
 
@@ -188,6 +190,8 @@ def _text_form(name: str, dtype) -> Column:
         return F.date_format(col, "yyyy-MM-dd")
     if type_name == "timestamp":
         return F.date_format(utc_wall_clock(col), "yyyy-MM-dd HH:mm:ss")
+    if type_name == "double":
+        return plain_number(col)
     return col.cast("string")
 
 
@@ -201,8 +205,8 @@ def search_log(log: DataFrame, pattern: str) -> DataFrame:
     if pattern == "":
         return log
     regex = "(?iu)" + pattern
-    texts = F.array(*[_text_form(f.name, f.dataType) for f in LOG_SCHEMA.fields])
-    return log.where(F.coalesce(F.exists(texts, lambda t: t.rlike(regex)), F.lit(False)))
+    found = [F.coalesce(_text_form(f.name, f.dataType).rlike(regex), F.lit(False)) for f in LOG_SCHEMA.fields]
+    return log.where(reduce(or_, found))
 
 
 # DuckDB statements of the selection views used by the table entry points (expected

@@ -75,7 +75,9 @@ def dashboard_tables(
         "machine_reliability": reliability.machine_reliability(selection, cfg),
     }
     if lo is not None and hi is not None:
-        tables["compare_periods"] = alerts.compare_periods(log, lo, hi, cfg=cfg)
+        # The chosen dimensions hold for the current period; the one before is the whole plant's.
+        compared = log.where(dims | ~in_period(lo, hi))
+        tables["compare_periods"] = alerts.compare_periods(compared, lo, hi, cfg=cfg)
     return tables
 
 

@@ -9,6 +9,7 @@ parameters. They are thin: the work lives in `oeekit.operators`.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,10 +96,12 @@ def six_sigma_by_product_table(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def period_report_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header table of the period report: period, days and eight KPIs."""
-    from oeekit.plans.report import report_summary
+    """Write both tables of the period report to a new folder and return its header table:
+    period, days and eight KPIs."""
+    from oeekit.plans.report import write_period_report
+    from oeekit.plans.scratch import new_scratch_folder
 
-    return report_summary(_log(spark, tables_dir))
+    return write_period_report(_log(spark, tables_dir), new_scratch_folder(spark, "period-report"))[0]
 
 
 def period_report_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,14 +405,23 @@ def enrich_log_faults_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Imports ----------------------------------------------------------------------------------
 
 
+def _new_table(kind: str) -> str:
+    return f"{kind}_{uuid.uuid4().hex[:12]}"
+
+
+def _stored(spark: SparkSession, result: ingest.ImportResult) -> DataFrame:
+    ingest.store_import(spark, result, _new_table("log"), _new_table("outcomes"), "all")
+    return result.rows
+
+
 def ingest_csv_reports_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of every uploaded CSV report."""
-    return ingest.import_csv_reports(read_table(spark, tables_dir, "report_lines")).rows
+    """Import every uploaded CSV report into a new log and return the cleaned rows."""
+    return _stored(spark, ingest.import_csv_reports(read_table(spark, tables_dir, "report_lines")))
 
 
 def ingest_workbooks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned rows of every uploaded workbook's first sheet."""
-    return ingest.import_workbooks(read_table(spark, tables_dir, "workbook_cells")).rows
+    """Import every uploaded workbook's first sheet into a new log and return the cleaned rows."""
+    return _stored(spark, ingest.import_workbooks(read_table(spark, tables_dir, "workbook_cells")))
 
 
 def import_outcomes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,10 +432,11 @@ def import_outcomes_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_manual_entries_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hand-keyed entries that can be stored, completed from the catalogue."""
-    return ingest.check_entries(
-        read_table(spark, tables_dir, "manual_entries"), _catalogue(spark, tables_dir)
-    ).accepted
+    """Append the hand-keyed entries that can be stored to a new log, keep the rejects beside
+    it, and return the entries as completed from the catalogue."""
+    entered, catalogue = read_table(spark, tables_dir, "manual_entries"), _catalogue(spark, tables_dir)
+    ingest.store_entries(spark, entered, catalogue, _new_table("log"), _new_table("rejects"), "all")
+    return ingest.check_entries(entered, catalogue).accepted
 
 
 def manual_entry_rejects_table(spark: SparkSession, tables_dir: str) -> DataFrame:

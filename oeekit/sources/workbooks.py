@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -19,16 +20,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oeekit.functions.columns import plain_number
 from oeekit.schema import WORKBOOK_CELL_SCHEMA
 
-# Integral numbers below this size print without a fraction ("21", not "21.0").
-_INTEGRAL_LIMIT = 1e15
-
 
 def number_text(number: Column) -> Column:
     """Shortest decimal text of a cell number: integral values print as integers."""
-    integral = (F.abs(number) < _INTEGRAL_LIMIT) & (number == F.floor(number))
-    return F.when(integral, number.cast("bigint").cast("string")).otherwise(number.cast("string"))
+    return F.regexp_replace(plain_number(number), r"\.0$", "")
 
 
 def first_sheet_cells(cells: DataFrame) -> DataFrame:
@@ -112,25 +110,25 @@ def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def decode_xlsx(path: str, content: bytes) -> list[tuple]:
-    """Non-empty cells of every sheet of one workbook, as workbook-cell tuples.
+def decode_xlsx(path: str, content: bytes, sheets: int | None = None) -> list[tuple]:
+    """Non-empty cells of a workbook's first `sheets` sheets (default: all), as workbook-cell tuples.
 
-    A file that is not a readable workbook yields no cells; its import outcome is then
-    'rejected' like any workbook without a header.
+    A file that is not a readable workbook, or is damaged or encrypted, yields no cells; its
+    import outcome is then 'rejected' like any workbook without a header.
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        strings = _shared_strings(zf)
-        styles = _date_styles(zf)
-        sheets = _sheets(zf)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+        return _cells(path, content, sheets)
+    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, LookupError, TypeError, ValueError, ET.ParseError):
         return []
+
+
+def _cells(path: str, content: bytes, sheets: int | None) -> list[tuple]:
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    strings = _shared_strings(zf)
+    styles = _date_styles(zf)
     out = []
-    for index, (name, sheet_path) in enumerate(sheets):
-        try:
-            root = ET.fromstring(zf.read(sheet_path))
-        except (KeyError, ET.ParseError):
-            continue
+    for index, (name, sheet_path) in enumerate(_sheets(zf)[:sheets]):
+        root = ET.fromstring(zf.read(sheet_path))
         for cell in root.iterfind("m:sheetData/m:row/m:c", _NS):
             ref = _CELL_REF.match(cell.get("r", ""))
             if ref is None:
@@ -162,10 +160,8 @@ def decode_xlsx(path: str, content: bytes) -> list[tuple]:
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in WORKBOOK_CELL_SCHEMA.fields]
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(decode_xlsx(path, bytes(content)))
-        yield pd.DataFrame(rows, columns=columns)
+            yield pd.DataFrame(decode_xlsx(path, bytes(content), sheets=1), columns=columns)
 
 
 WORKBOOK_GLOB = "*.[xX][lL][sS][xX]"

@@ -18,8 +18,11 @@ def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_file
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    """Stream table `name` of a folder of `<name>.parquet` tables."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    """Stream table `name` of a folder of `<name>.parquet` tables, each a file or a folder.
+
+    Written as a pattern, the path may be either.
+    """
+    return spark.readStream.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
 
 
 def table_schema(spark: SparkSession, tables_dir: str, name: str) -> StructType:

@@ -212,3 +212,28 @@ def test_duplicate_report_files(spark):
     files = {"a.csv": body, "b.csv": body, "c.csv": body, "d.csv": body[:2] + ["2026-01-06,12,6"]}
     got = {(r["file"], r["copy_of"], r["lines"]) for r in duplicate_report_files(_lines(spark, files)).collect()}
     assert got == {("b.csv", "a.csv", 3), ("c.csv", "a.csv", 3)}
+
+
+def test_quotes_inside_unquoted_cells_open_nothing(spark):
+    # Made up for the test: inch marks in remarks, a quoted cell over two lines, and blocks of
+    # two lines so that records cross block borders.
+    import csv
+    import io
+
+    from oeekit.sources.reports import report_records
+
+    text = [
+        "day,quantity,note", '2026-01-01,1,tube 5" cracked', "2026-01-02,2,fine", '2026-01-03,3,"two', 'lines, ""here"" end"',
+        '2026-01-04,4,a "b" c', '"2026-01-05",5,6" and "more', '2026-01-06,6,"x, y"', "2026-01-07,7,last",
+    ]
+    lines = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(text, 1)], "file string, line_no int, text string")
+    expected = list(csv.reader(io.StringIO("\n".join(text))))
+    for block in (2, 3, 4096):
+        rows = sorted(report_records(lines, block).collect(), key=lambda r: r.line_no)
+        assert [r.cells for r in rows] == expected
+
+
+def test_damaged_workbook_is_rejected_not_an_error():
+    from oeekit.sources.workbooks import decode_xlsx
+
+    assert decode_xlsx("a.xlsx", b"PK\x03\x04 made up, not a workbook") == []

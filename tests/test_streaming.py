@@ -138,3 +138,25 @@ def test_stream_over_the_log_table_starts_over_after_truncation(spark, small_tab
     assert fresh != state
     start_grain_refresh(stream_log_table(spark, table), fresh).awaitTermination()
     assert _rows(current_grain(spark, fresh)) == _rows(oee_grain(read_log(spark, table)))
+
+
+def test_streams_append_to_one_log_once(spark, small_tables):
+    import uuid
+
+    from oeekit.sinks.store import read_log
+    from oeekit.streaming.sources import stream_table
+
+    table = "log_" + uuid.uuid4().hex[:12]
+    lines = read_table(spark, small_tables, "report_lines")
+    entries, catalogue = read_table(spark, small_tables, "manual_entries"), read_table(spark, small_tables, "fault_codes")
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    lines.repartition(3, "file").write.parquet(os.path.join(folder, "report_lines.parquet"))
+    outs = [tempfile.mkdtemp(prefix="out-") for _ in range(3)]
+    for _ in range(2):  # a restart adds nothing
+        for out in outs[:2]:
+            start_report_ingest(stream_table(spark, folder, "report_lines", lines.schema), out, table).awaitTermination()
+        entry_stream = stream_table(spark, small_tables, "manual_entries", entries.schema)
+        start_entry_ingest(entry_stream, catalogue, outs[2], table).awaitTermination()
+    stored = read_log(spark, table)
+    expected = 2 * import_csv_reports(lines).rows.count() + check_entries(entries, catalogue).accepted.count()
+    assert stored.count() == stored.select("record_id").distinct().count() == expected
