@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,15 +40,28 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.recent = RecentRows(SHORT + 1, np.uint16)
+        self.recent = RecentRows(SHORT + 1, np.uint16, bits=20)
+        marks = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
+        self.mark, self.mark_id = marks[0] if marks else ("", 0)
 
     def _encode(self, words: list[bytes]) -> np.ndarray:
+        """For each word its number of ids, SHORT + 1 at most, and its first SHORT ids."""
+        if self.mark and not any(self.mark.encode() in w for w in words):  # a special token keeps words apart
+            groups = [b"".join(w + self.mark.encode() for w in words[at : at + 1000]) for at in range(0, len(words), 1000)]
+            texts = [g.decode("utf-8", "replace") for g in groups]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(f.ids, np.int64) for f in found])
+            ends = np.flatnonzero(ids == self.mark_id)
+        else:
+            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+            ids = np.array([i for f in found for i in [*f.ids, -1]], np.int64)
+            ends = np.flatnonzero(ids == -1)
+        starts = np.concatenate([[0], ends[:-1] + 1])
         rows = np.zeros((len(words), SHORT + 1), np.uint16)
-        texts = [w.decode("utf-8", "replace") for w in words]
-        for i, found in enumerate(self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = found.ids
-            rows[i, 0] = min(len(ids), SHORT + 1)
-            rows[i, 1 : len(ids[:SHORT]) + 1] = ids[:SHORT]
+        rows[:, 0] = np.minimum(ends - starts, SHORT + 1)
+        for i in range(SHORT):
+            has = ends - starts > i
+            rows[has, i + 1] = ids[starts[has] + i]
         return rows
 
     def rows(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,6 +88,12 @@ class WordEncoder:
                 at = stop
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker, which keeps its recent words from task to task."""
+    return WordEncoder(path)
+
+
 class Packer:
     """Bounded-space best-fit packing of token runs into windows of `length` ids."""
 
@@ -142,7 +162,7 @@ class Packer:
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer: str, length: int, end: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to pieces in windows; `last` marks those of the task's last window."""
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     packer = Packer(length, TaskContext.get().partitionId() << 32, with_ids)
     for batch in batches:
         parts = encoder.rows(batch.column(1))
