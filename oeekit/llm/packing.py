@@ -30,6 +30,8 @@ from oeekit.sources.tables import read_table
 OPEN_WINDOWS, LEAST_CUT = 32, 16
 #: Ids of a word that the table of recent words holds; longer words are encoded each time.
 SHORT = 8
+#: Words that the tokenizer gets as one text.
+GROUPED = 50
 #: Tasks whose last windows are merged together.
 MERGED_TASKS = 4096
 
@@ -46,8 +48,9 @@ class WordEncoder:
 
     def _encode(self, words: list[bytes]) -> np.ndarray:
         """For each word its number of ids, SHORT + 1 at most, and its first SHORT ids."""
-        if self.mark and not any(self.mark.encode() in w for w in words):  # a special token keeps words apart
-            groups = [b"".join(w + self.mark.encode() for w in words[at : at + 1000]) for at in range(0, len(words), 1000)]
+        mark = self.mark.encode()
+        if mark and mark not in b" ".join(words):  # a special token keeps words apart
+            groups = (mark.join(words[at : at + GROUPED]) + mark for at in range(0, len(words), GROUPED))
             texts = [g.decode("utf-8", "replace") for g in groups]
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids = np.concatenate([np.array(f.ids, np.int64) for f in found])
