@@ -96,21 +96,21 @@ def enrich_log_faults(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     For rows whose code is exactly a catalogue code, each of the three that is null or
     'N/A' takes the catalogue value; everything else stays as stored.
     """
+    return complete_faults(log, catalogue).select("record_id", "fault_code", "fault_category", "iso_category", "department")
+
+
+def complete_faults(log: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Log rows with all their columns, completed as `enrich_log_faults` says."""
     cat = _catalogue_cols(catalogue)
     joined = log.join(cat, log["fault_code"] == cat["_code"], "left")
 
     def fill(col: str, cat_col: str):
         c = F.col(col)
         missing = c.isNull() | (c == TEXT_DEFAULT)
-        return F.when(F.col("_code").isNotNull() & missing, F.col(cat_col)).otherwise(c).alias(col)
+        return F.when(F.col("_code").isNotNull() & missing, F.col(cat_col)).otherwise(c)
 
-    return joined.select(
-        "record_id",
-        "fault_code",
-        fill("fault_category", "_category"),
-        fill("iso_category", "_iso"),
-        fill("department", "_department"),
-    )
+    filled = {"fault_category": "_category", "iso_category": "_iso", "department": "_department"}
+    return joined.withColumns({col: fill(col, cat_col) for col, cat_col in filled.items()}).select(log.columns)
 
 
 # DuckDB statements of entry checks and fault enrichment (expected results for tests).

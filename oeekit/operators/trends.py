@@ -54,6 +54,38 @@ def oee_forecast(trend: DataFrame, horizon: int = 7) -> DataFrame:
     )
 
 
+def forecast_backtest(daily: DataFrame, horizon: int = 7) -> DataFrame:
+    """How far the trend forecast would have been off, had it been made on every past day.
+
+    Each day with at least two earlier ones gets the line through the series so far, extended
+    `horizon` calendar days, and is compared with the days that the series has. Returns, per
+    distance h, the number of comparisons, the mean absolute and the mean signed error, and the
+    mean absolute error of repeating the last value instead.
+    """
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = _indexed(daily, []).withColumns(
+        {"slope": F.regr_slope("oee", "i").over(so_far), "intercept": F.regr_intercept("oee", "i").over(so_far)}
+    )
+    steps = lines.where("i >= 2").select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    forecasts = steps.select(
+        F.col("h").cast("int").alias("h"),
+        F.date_add("day", F.col("h")).alias("day"),
+        (F.col("intercept") + F.col("slope") * (F.col("i") + F.col("h"))).alias("forecast"),
+        F.col("oee").alias("last_value"),
+    )
+    error = F.col("forecast") - F.col("oee")
+    return (
+        forecasts.join(daily.select("day", "oee"), "day")
+        .groupBy("h")
+        .agg(
+            F.count(F.lit(1)).alias("comparisons"),
+            F.avg(F.abs(error)).alias("mean_abs_error"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(F.col("last_value") - F.col("oee"))).alias("last_value_error"),
+        )
+    )
+
+
 def machine_oee_trend(grain: DataFrame) -> DataFrame:
     """Per machine, the least-squares trend of its daily mean OEE over its own days.
 
@@ -91,6 +123,21 @@ SELECT h::INTEGER AS h, (last_day + h::INTEGER) AS day, intercept + slope * (day
 FROM fit, range(1, 8) t(h) WHERE days >= 3
 """
 )
+FORECAST_BACKTEST_SQL = with_grain(
+    """
+, daily AS (SELECT day, AVG(oee) AS oee FROM grain GROUP BY day)
+, indexed AS (SELECT *, (ROW_NUMBER() OVER (ORDER BY day) - 1)::DOUBLE AS i FROM daily)
+, forecasts AS (
+  SELECT (k.day + h::INTEGER) AS day, h, ANY_VALUE(k.oee) AS last_value,
+         REGR_INTERCEPT(p.oee, p.i) + REGR_SLOPE(p.oee, p.i) * (k.i + h) AS forecast
+  FROM indexed k JOIN indexed p ON p.i <= k.i, range(1, 8) t(h)
+  WHERE k.i >= 2 GROUP BY k.day, k.i, h
+)
+SELECT h::INTEGER AS h, COUNT(*)::BIGINT AS comparisons, AVG(ABS(forecast - oee)) AS mean_abs_error,
+       AVG(forecast - oee) AS bias, AVG(ABS(last_value - oee)) AS last_value_error
+FROM forecasts JOIN daily USING (day) GROUP BY h
+"""
+)
 MACHINE_OEE_TREND_SQL = with_grain(
     """
 , series AS (SELECT machine, day, AVG(oee) AS oee FROM grain GROUP BY machine, day)

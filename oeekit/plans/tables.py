@@ -18,12 +18,14 @@ from oeekit.operators import (
     alerts,
     audit,
     breakdowns,
+    changes,
     downtime,
     entries,
     kpis,
     oee,
     output,
     rankings,
+    recurrence,
     reliability,
     selection,
     trends,
@@ -325,6 +327,32 @@ def compare_periods_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.compare_periods(_log(spark, tables_dir), start, end)
 
 
+def forecast_backtest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that the seven-day forecast would have had on every past day."""
+    return trends.forecast_backtest(_daily(spark, tables_dir))
+
+
+def oee_by_shift_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean OEE and factors per shift."""
+    return changes.oee_by_shift(_log(spark, tables_dir), read_table(spark, tables_dir, "log_shifts"))
+
+
+def oee_restatements_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late rows have moved each day's OEE."""
+    return changes.oee_restatements(_log(spark, tables_dir))
+
+
+def oee_change_drivers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The machines behind the change of OEE in the log's last 30 days."""
+    start, end = _last_month(spark, tables_dir)
+    return changes.oee_change_drivers(_log(spark, tables_dir), start, end)
+
+
+def recurring_faults_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each machine's faults return within a week."""
+    return recurrence.recurring_faults(_log(spark, tables_dir))
+
+
 def previous_period_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the comparison period before the log's last 30 days."""
     start, end = _last_month(spark, tables_dir)
@@ -402,6 +430,15 @@ def enrich_log_faults_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.enrich_log_faults(_log(spark, tables_dir), _catalogue(spark, tables_dir))
 
 
+def clean_log_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean copy of the log, stored as a new table with the removed rows beside it."""
+    from oeekit.plans.clean import build_clean_log
+
+    return build_clean_log(
+        spark, _log(spark, tables_dir), _catalogue(spark, tables_dir), _new_table("clean_log"), _new_table("removed")
+    )
+
+
 # --- Imports ----------------------------------------------------------------------------------
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["production_log", "fault_codes", "report_lines", "workbook_cells", "manual_entries"]
+TABLES = ["production_log", "fault_codes", "report_lines", "workbook_cells", "manual_entries", "log_shifts"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
