@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from oeekit.llm.text_hash import RecentRows, word_blocks
+from oeekit.llm.word_tokens import WordTokenizer
 from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
@@ -30,8 +30,6 @@ from oeekit.sources.tables import read_table
 OPEN_WINDOWS, LEAST_CUT = 32, 16
 #: Ids of a word that the table of recent words holds; longer words are encoded each time.
 SHORT = 8
-#: Words that the tokenizer gets as one text.
-GROUPED = 50
 #: Tasks whose last windows are merged together.
 MERGED_TASKS = 4096
 
@@ -41,25 +39,12 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = WordTokenizer(path)
         self.recent = RecentRows(SHORT + 1, np.uint16, bits=20)
-        marks = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark, self.mark_id = marks[0] if marks else ("", 0)
 
     def _encode(self, words: list[bytes]) -> np.ndarray:
         """For each word its number of ids, SHORT + 1 at most, and its first SHORT ids."""
-        mark = self.mark.encode()
-        if mark and mark not in b" ".join(words):  # a special token keeps words apart
-            groups = (mark.join(words[at : at + GROUPED]) + mark for at in range(0, len(words), GROUPED))
-            texts = [g.decode("utf-8", "replace") for g in groups]
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = np.concatenate([np.array(f.ids, np.int64) for f in found])
-            ends = np.flatnonzero(ids == self.mark_id)
-        else:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            ids = np.array([i for f in found for i in [*f.ids, -1]], np.int64)
-            ends = np.flatnonzero(ids == -1)
-        starts = np.concatenate([[0], ends[:-1] + 1])
+        ids, starts, ends = self.tokenizer.of_words(words)
         rows = np.zeros((len(words), SHORT + 1), np.uint16)
         rows[:, 0] = np.minimum(ends - starts, SHORT + 1)
         for i in range(SHORT):
@@ -79,7 +64,7 @@ class WordEncoder:
                 parts, at = [], 0
                 for i in long.tolist():
                     text = words.data[words.starts[i] : words.ends[i]].tobytes().decode("utf-8", "replace")
-                    whole = self.tokenizer.encode(text, add_special_tokens=False).ids
+                    whole = self.tokenizer.of_text(text)
                     parts += [ids[at : ends[i] - SHORT], np.array(whole, np.uint32)]
                     at, lengths[i] = ends[i], len(whole)
                 ids = np.concatenate([*parts, ids[at:]])

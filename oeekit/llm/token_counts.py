@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from oeekit.llm.text_hash import RecentRows, word_blocks
+from oeekit.llm.word_tokens import WordTokenizer
 
 LEAF_WORDS = 64
 _SPACES = " \t\n\v\f\r"
@@ -29,16 +30,21 @@ class Counter:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.recent = RecentRows(1, np.int64)
+        self.tokenizer = WordTokenizer(path)
+        self.recent = RecentRows(1, np.int64, bits=20)
 
     def of_words(self, words: list[bytes]) -> np.ndarray:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array([[len(x.ids)] for x in found], np.int64).reshape(-1, 1)
+        _, starts, ends = self.tokenizer.of_words(words)
+        return (ends - starts).reshape(-1, 1)
 
     def of_text(self, text: str) -> int:
-        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return len(self.tokenizer.of_text(text))
+
+
+@lru_cache(maxsize=1)
+def token_counter(path: str) -> Counter:
+    """The counter of this worker, which keeps its recent words from task to task."""
+    return Counter(path)
 
 
 class CountTree:
@@ -126,7 +132,7 @@ def _tree_column(trees: list[CountTree]) -> pa.Array:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], text_at: int, tokenizer: str) -> Iterator[pa.RecordBatch]:
-    counter = Counter(tokenizer)
+    counter = token_counter(tokenizer)
     for batch in batches:
         trees = _trees(batch.column(text_at), counter)
         columns = [*batch.columns, pa.array([t.tokens[1] for t in trees], pa.int64()), _tree_column(trees)]
@@ -135,7 +141,7 @@ def _counted(batches: Iterator[pa.RecordBatch], text_at: int, tokenizer: str) ->
 
 def _edited(batches: Iterator[pa.RecordBatch], text_at: int, tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Columns end with n_tokens, tree and edits; encoded_chars replaces the edits."""
-    counter = Counter(tokenizer)
+    counter = token_counter(tokenizer)
     for batch in batches:
         texts, encoded, trees = [], [], []
         rows = zip(*(batch.column(c).to_pylist() for c in (text_at, batch.num_columns - 2, batch.num_columns - 1)))
