@@ -1,105 +1,145 @@
-"""Removing passages that earlier documents already have, by hashes of their sentences.
-
-Lines are cut into sentences, since a copied passage may begin in the middle of a line: one
-begins at a line's start, after a closing mark and at a capital letter. A unit starts with a
-sentence and takes in the next ones until it has a few words, so that common words alone don't
-repeat. Units are compared by their words without regard to the case of A-Z. The document with
-the smallest id keeps a repeated unit; from the others it goes where repeated units together
-are long enough.
+"""Removing passages that earlier documents already have, wherever they begin and end.
+
+A passage is repeated when each of its words lies in a run of LEAST_WORDS words that an earlier
+document has too, so copies are found to the word. Runs are compared by their words without
+regard to the case of A-Z. Each run names an anchor, the shorter run inside it whose digest is
+smallest: equal runs have equal anchors, and only runs whose anchor several documents have are
+compared in full. The document with the smallest id keeps a repeated passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oeekit.llm.text_hash import Words, _powers, mix64, text_buffer, word_blocks
+from oeekit.llm.text_hash import _powers, mix64, text_buffer, word_blocks
 from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
-#: Words of a unit at least.
-UNIT_WORDS = 8
-#: Words of a repeated run from which it is removed. A copied passage of 50 words can lose its
-#: first and last sentence to the text around it.
-LEAST_WORDS = 32
+#: Words of a repeated passage from which it is removed: more than 50.
+LEAST_WORDS = 51
 
-_CLOSING = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _NO_ID = (1 << 63) - 1
+_STRIDE = 1 << 20
+
+
+def _whole_rows(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, words of each row, and hashes, starts and ends of the words, counted in bytes
+    from the first row's start. A long row comes in one piece."""
+    for first_row, group in groupby(word_blocks(column, fold_case=True), lambda words: words.first_row):
+        parts, counts, done = [], 0, 0
+        for words in group:
+            parts.append((words.hashes, words.starts + done, words.ends + done))
+            counts, done = counts + words.counts, done + len(words.data)
+        yield first_row, counts, *(np.concatenate(p) if len(p) > 1 else p[0] for p in zip(*parts))
+
+
+def _digests(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Digest of each run of width words."""
+    power, inverse = _powers(1 << max(21, (_STRIDE + width).bit_length()))
+    parts = [hashes[:0]]
+    for at in range(0, len(hashes) - width + 1, _STRIDE):
+        part = hashes[at : at + _STRIDE + width - 1]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part * power[: len(part)])])
+        parts.append(mix64((total[width:] - total[:-width]) * inverse[: len(total) - width]))
+    return np.concatenate(parts)
+
+
+def _inside(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and first word of each run of width words that lies in one row."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    at = np.flatnonzero(np.arange(len(rows)) + width <= np.cumsum(counts)[rows])
+    return rows[at], at
 
 
-def _units(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, end word and digest of each unit of a block."""
-    n = len(words.hashes)
-    rows = np.repeat(np.arange(len(words.counts)), words.counts)
-    if not n:
-        return rows, rows, rows, words.hashes
-    data, starts = np.append(words.data, np.uint8(0)), words.starts
-    first, second = data[starts], data[starts + 1]
-    begins = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    lines = np.cumsum(words.data == 10)
-    begins[1:] |= _CLOSING[data[words.ends[:-1] - 1]] | (lines[starts[1:]] != lines[starts[:-1]]) | (rows[1:] != rows[:-1])
-    begins[0] = True
-    at = np.flatnonzero(begins)
-    row_ends = np.cumsum(words.counts)[rows[at]]
-    bounds = np.append(at, n)
-    ends = np.minimum(bounds[np.searchsorted(bounds[:-1], at + UNIT_WORDS)], row_ends)
-    at, ends = at[ends - at >= UNIT_WORDS], ends[ends - at >= UNIT_WORDS]
-    power, inverse = _powers(1 << max(21, n.bit_length()))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(words.hashes * power[:n])])
-    return rows[at], at, ends, mix64((total[ends] - total[at]) * inverse[at])
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text) to (doc, digest), each digest once for a document and block."""
+def _anchors(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Anchor of each run of width words: the smallest digest of the runs a third as long in it."""
+    short = max(1, width // 3)
+    least, span, wanted = _digests(hashes, short), 1, width - short + 1
+    while 2 * span <= wanted:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    return np.minimum(least[: len(least) - wanted + span], least[wanted - span :])
+
+
+def _anchored(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(doc, text) to (doc, anchor)."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for words in word_blocks(batch.column(1), fold_case=True):
-            rows, _, _, digests = _units(words)
+        for first_row, counts, hashes, _, _ in _whole_rows(batch.column(1)):
+            rows, at = _inside(counts, width)
+            if not len(at):
+                continue
+            anchors = _anchors(hashes, width)[at]
+            new = np.ones(len(at), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (anchors[1:] != anchors[:-1])
+            columns = [pa.array(ids[first_row + rows[new]]), pa.array(anchors[new].view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "anchor"])
+
+
+def _compared_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """(doc, text, anchors that several documents have) to (doc, digest) of the runs with such an
+    anchor, each digest once for a row."""
+    for batch in batches:
+        ids, shared = batch.column(0).to_numpy(), np.unique(batch.column(2).flatten().to_numpy().view(np.uint64))
+        for first_row, counts, hashes, _, _ in _whole_rows(batch.column(1)):
+            rows, at = _inside(counts, width)
+            if not len(at):
+                continue
+            anchors = _anchors(hashes, width)[at]
+            asked = shared[np.minimum(np.searchsorted(shared, anchors), len(shared) - 1)] == anchors
+            rows, digests = rows[asked], _digests(hashes, width)[at[asked]]
             order = np.lexsort((digests, rows))
             rows, digests = rows[order], digests[order]
             new = np.ones(len(rows), bool)
             new[1:] = (rows[1:] != rows[:-1]) | (digests[1:] != digests[:-1])
-            columns = [pa.array(ids[rows[new] + words.first_row]), pa.array(digests[new].view(np.int64))]
+            columns = [pa.array(ids[first_row + rows[new]]), pa.array(digests[new].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "digest"])
 
 
-def _trimmed(batches: Iterator[pa.RecordBatch], text_at: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Replaces the last column, digests that earlier documents have, by kept_spans and
-    words_removed, and cuts the repeated runs out of column text_at."""
+def _further_up(rows: np.ndarray, at: np.ndarray, digests: np.ndarray, width: int) -> np.ndarray:
+    """Which runs their own row has further up, where the first such run doesn't overlap them."""
+    order = np.argsort(digests, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = (digests[order[1:]] != digests[order[:-1]]) | (rows[order[1:]] != rows[order[:-1]])
+    first = at[order[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+    again = np.zeros(len(order), bool)
+    again[order] = at[order] >= first + width
+    return again
+
+
+def _trimmed(batches: Iterator[pa.RecordBatch], text_at: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, digests of runs that earlier documents have, by kept_spans and
+    words_removed, and cuts the repeated passages out of column text_at."""
     for batch in batches:
         texts, repeated = batch.column(text_at), batch.column(batch.num_columns - 1)
         data, at = text_buffer(texts)
         cuts: dict[int, list[tuple[int, int, int]]] = {}
-        seen: dict[int, np.ndarray] = {}
-        done: dict[int, int] = {}  # bytes of a long row that earlier blocks had
-        for words in word_blocks(texts, fold_case=True):
-            rows, first, final, digests = _units(words)
-            one_row = len(words.counts) == 1
+        listed = repeated.is_valid().to_numpy(zero_copy_only=False)
+        for first_row, counts, hashes, starts, ends in _whole_rows(texts):
+            rows, runs = _inside(counts, width)
+            if not len(runs):
+                continue
+            digests = _digests(hashes, width)[runs]
+            again = _further_up(rows, runs, digests, width)
             for row, lo, hi in zip(*(x.tolist() for x in _runs(rows))):
-                doc, own = words.first_row + row, digests[lo:hi]
-                before = seen.get(doc, own[:0])
-                later = np.ones(len(own), bool)
-                later[np.unique(own, return_index=True)[1]] = False
-                again = later | np.isin(own, np.concatenate([_list(repeated, doc), before]))
-                if one_row:
-                    seen = {doc: np.concatenate([before, own])}
-                if not again.any():
-                    continue
-                start, end = first[lo:hi][again], final[lo:hi][again]
-                depth = np.zeros(end.max() - start[0] + 2, np.int64)
-                np.add.at(depth, start - start[0] + 1, 1)
-                np.add.at(depth, end - start[0] + 1, -1)
-                edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0)) + start[0]
-                block = at[words.first_row] + (done.get(doc, 0) if one_row else 0)
-                for a, b in edges.reshape(-1, 2).tolist():
-                    if b - a >= least:
-                        cuts.setdefault(doc, []).append((int(block + words.starts[a]), int(block + words.ends[b - 1]), b - a))
-            if one_row:
-                done = {words.first_row: done.get(words.first_row, 0) + len(words.data)}
+                if listed[first_row + row]:
+                    again[lo:hi] |= np.isin(digests[lo:hi], _list(repeated, first_row + row))
+            if not again.any():
+                continue
+            depth = np.zeros(len(hashes) + 1, np.int64)
+            depth[runs[again]] += 1
+            depth[runs[again] + width] -= 1
+            covered = np.cumsum(depth[:-1]) > 0
+            owner = np.repeat(np.arange(len(counts)), counts)
+            for piece, a, b in zip(*(x.tolist() for x in _runs(np.where(covered, owner, -1)))):
+                if piece >= 0:
+                    begin = int(at[first_row])
+                    cuts.setdefault(first_row + piece, []).append((begin + int(starts[a]), begin + int(ends[b - 1]), b - a))
         values, spans, removed = texts.to_pylist(), [], np.zeros(len(texts), np.int64)
         for row, text in enumerate(values):
             edges = [int(at[row])]
@@ -132,9 +172,14 @@ def _list(lists: pa.Array, row: int) -> np.ndarray:
     return value.values.to_numpy().view(np.uint64) if value.is_valid else np.zeros(0, np.uint64)
 
 
+def _shared(found: DataFrame, column: str) -> DataFrame:
+    """Values that several documents have, each with the first of these."""
+    return found.groupBy(column).agg(F.min("doc").alias("first"), F.max("doc").alias("final")).where("first < final").drop("final")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Remove from each text the passages that a document with a smaller id, or the text itself
-    further up, already has.
+    """Remove from each text the passages of `least_words` words or more that a document with a
+    smaller id, or the text itself further up, already has.
 
     Returns every row and column with the remaining text, kept_spans (its pieces' start and end
     in characters of the original text) and words_removed; columns of these names are replaced.
@@ -143,12 +188,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     kept = docs.drop("kept_spans", "words_removed")
     doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))
+    texts = kept.select(doc.alias("doc"), F.col(text_col).alias("text"))
+    anchors = materialize(texts.mapInArrow(lambda b: _anchored(b, least_words), "doc bigint, anchor bigint"), "passage-anchors")
+    common = anchors.join(_shared(anchors, "anchor"), "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
     digests = materialize(
-        kept.select(doc.alias("doc"), F.col(text_col).alias("text")).mapInArrow(_digests, "doc bigint, digest bigint"),
-        "sentences",
+        texts.join(common, "doc").select("doc", "text", "anchors")
+        .mapInArrow(lambda b: _compared_runs(b, least_words), "doc bigint, digest bigint"),
+        "passage-runs",
     )
-    shared = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("final")).where("first < final")
-    repeated = digests.join(shared, "digest").where("doc > first").groupBy("doc").agg(F.collect_set("digest").alias("repeated"))
+    later = digests.join(_shared(digests, "digest"), "digest").where("doc > first")
+    repeated = later.groupBy("doc").agg(F.collect_set("digest").alias("repeated"))
     held = kept.select(F.struct("*").alias("row"), doc.alias("doc")).join(repeated, "doc", "left")
     ready = held.select(*(F.col("row")[c].alias(c) for c in kept.columns), F.col("repeated").alias("_repeated"))
     schema = kept.withColumns(

@@ -99,6 +99,16 @@ def test_repeated_passage_goes_from_later_documents_only(spark, prose):
     assert "".join(texts[2][s.start : s.end] for s in found[2].kept_spans) == found[2].text
 
 
+def test_passages_are_cut_to_the_word_wherever_they_begin(spark, prose):
+    first, before, after = prose(200, 1).split(), prose(40, 2)[:-1], prose(40, 3).lower()
+    copied = {1: first[30:81], 2: first[90:140], 3: first[60:180]}
+    texts = {0: " ".join(first)} | {i: " ".join([before[i:], "start", *words, "end", after[i:]]) for i, words in copied.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert {i: r.words_removed for i, r in found.items()} == {0: 0, 1: 51, 2: 0, 3: 120}
+    assert found[3].text == f"{before[3:]} start  end {after[3:]}"
+
+
 def test_language_of_held_out_texts(spark):
     # Made up for the test: two languages with letters of their own.
     make = lambda letters, i: " ".join("".join(letters[(i * 7 + j * k) % len(letters)] for k in range(1, 6)) for j in range(1, 30))
