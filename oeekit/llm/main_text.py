@@ -25,7 +25,8 @@ THRESHOLD = 0.15
 
 _MARKUP = re.compile(
     r"<!--(?:.*?-->|.*)|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|object|select|button)\b[^>]*>(?:.*?</(?P=raw)\s*>|.*)"
+    r"|<(?:svg|math)(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|object|select|button)(?=[\s/>])[^>]*>(?:.*?</(?P=raw)\s*>|.*)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|</?[a-zA-Z][^>]*>",
     re.S | re.I,

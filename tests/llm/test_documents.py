@@ -143,6 +143,14 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert [r.n_chars > 0 for r in extract_main_text(pages).orderBy("page_id").collect()] == [True, False, False]
 
 
+def test_main_text_goes_on_after_empty_and_custom_elements():
+    page = (
+        '<article><p>First, a text <svg class="i"/>with an icon.</p><math/><p>Second, after a formula.</p><button-group><p>Third, in a group.</p>'
+        "</button-group><title-bar></title-bar><svg><path/><text>drawn</text></svg><button>Press</button><p>Fourth, at the end.</p></article>"
+    )
+    assert main_text(page) == "First, a text with an icon.\nSecond, after a formula.\nThird, in a group.\nFourth, at the end."
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.where("false")
     for result in (near_duplicates(none), scan_licenses(none), mix_sources(none), pack_documents(none, TOKENIZER), remove_repeats(none), count_tokens(none, TOKENIZER)):
