@@ -2,14 +2,16 @@
 
 A page becomes a list of text blocks with their tag paths. For each path the characters
 outside links and the punctuation per block are fused into one ratio, smoothed over
-neighbouring blocks and held against a threshold. Elements that directly hold blocks of such
-paths are the content; their other blocks, such as headings and lists, belong to it too.
+neighbouring blocks and held against a threshold. Blocks of such paths show where the article
+is: in the article or main element around them or, without one, in the smallest element that
+holds them all. Every block there belongs to it, such as headings, quotes and lists.
 Elements that a page marks as menus, adverts, forms, comments and the like never count.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections.abc import Iterator
 
@@ -33,6 +35,7 @@ _MARKUP = re.compile(
 )
 _NAMED = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 
+_HEADING = re.compile(r"\bh[1-6]\b")
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -126,6 +129,21 @@ def page_blocks(page: str) -> list[tuple[str, str, tuple[int, ...], int]]:
     return blocks
 
 
+def _article_roots(content: list[tuple[str, tuple[int, ...]]]) -> tuple[set[int], bool]:
+    """Numbers of the elements that hold the article, from the paths and elements of its blocks,
+    and whether that is the whole page."""
+    marked = set()
+    for path, elements in content:
+        marked.update([e for tag, e in zip(path.split("/"), elements) if tag in ("article", "main")][:1])
+    if marked:
+        return marked, False
+    # A block's own element isn't its container, or a lone paragraph would lose its heading.
+    shared = os.path.commonprefix([elements[:-1] for _, elements in content])
+    if not shared:
+        return {0}, True
+    return {shared[-1]}, content[0][0].split("/")[len(shared) - 1] in ("html", "body")
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one a line."""
     blocks = page_blocks(page or "")
@@ -135,17 +153,19 @@ def main_text(page: str | None) -> str:
     plain = np.array([max(0, len(text) - linked) for text, _, _, linked in blocks], float)
     marks = np.array([len(re.findall(r"[.,;:!?…。，、！？]", text)) for text, _, _, _ in blocks], float) * (plain > 0)
     count = np.bincount(path_of)
-    ratio = np.bincount(path_of, plain) / count * (1 + np.bincount(path_of, marks) / count)
+    # Both grow with a block's length, so the root of their product grows in step with it.
+    ratio = np.sqrt(np.bincount(path_of, plain) / count * (1 + np.bincount(path_of, marks) / count))
     around = np.pad(ratio[path_of], 1, mode="edge")
     smooth = np.bincount(path_of, (around[:-2] + 2 * around[1:-1] + around[2:]) / 4) / count
     content = (smooth >= THRESHOLD * smooth.max())[path_of] & (ratio >= THRESHOLD * ratio.max())[path_of]
-    holders = {elements[-2] if len(elements) > 1 else 0 for (_, _, elements, _), ok in zip(blocks, content) if ok}
-    mostly_links = np.array([2 * linked > len(text) for text, _, _, linked in blocks])
-    kept = [
-        text
-        for (text, _, elements, _), ok, link in zip(blocks, content, mostly_links)
-        if ok or not link and not holders.isdisjoint(elements)
-    ]
+    roots, whole_page = _article_roots([(path, elements) for (_, path, elements, _), ok in zip(blocks, content) if ok])
+    inside = np.array([not roots.isdisjoint((0, *elements)) for _, _, elements, _ in blocks])
+    if whole_page:
+        # The whole page is the article: links before and after its text are menus, headings aside.
+        between = np.logical_or.accumulate(content) & np.logical_or.accumulate(content[::-1])[::-1]
+        links = np.array([2 * linked > len(text) and not _HEADING.search(path) for text, path, _, linked in blocks])
+        inside &= between | ~links
+    kept = [text for (text, _, _, _), ok in zip(blocks, content | inside) if ok]
     return "\n".join(kept)
 
 

@@ -143,6 +143,16 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert [r.n_chars > 0 for r in extract_main_text(pages).orderBy("page_id").collect()] == [True, False, False]
 
 
+def test_main_text_keeps_all_containers_of_the_article():
+    short, long = "Some words of an article, " * 8 + "end.", "A quote, with many, many marks, " * 22 + "end."
+    parts = f"<h1><a href=/a>Title</a></h1><div><p>{short}</p><p>{short}</p></div><blockquote><p>{long}</p></blockquote><ul><li><a href=/b>Link</a></ul>"
+    expected = "\n".join(["Title", short, short, long, "Link"])
+    menu = "<nav><a href=/>Home</a></nav>"
+    assert main_text(f"<body>{menu}<article>{parts}</article><div>Imprint</div></body>") == expected
+    assert main_text(f"<body>{menu}<div><section>{parts}</section></div><div>Imprint</div></body>") == expected
+    assert main_text(f"<body><div><a href=/>Home</a></div>{parts}<p>{short}</p></body>") == f"{expected}\n{short}"
+
+
 def test_main_text_goes_on_after_empty_and_custom_elements():
     page = (
         '<article><p>First, a text <svg class="i"/>with an icon.</p><math/><p>Second, after a formula.</p><button-group><p>Third, in a group.</p>'
