@@ -22,8 +22,8 @@ from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
 #: Vectors that the centroids are fitted to at most, vectors a cell should have, most cells,
-#: residents of a cell that one step compares.
-SAMPLE, CELL, CELLS, STEP = 20_000, 2_000, 2_048, 4_096
+#: vectors of a block; one task compares two blocks of a cell.
+SAMPLE, CELL, CELLS, BLOCK = 20_000, 2_000, 2_048, 8_192
 _PRODUCT_ROWS = 256
 
 
@@ -55,28 +55,49 @@ def _placed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, least: flo
             yield pa.RecordBatch.from_arrays(columns, ["label", "cell", "lives", "node", "n", "vector"])
 
 
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Deals each cell out to parts: label, cell, part, asks, answers, node, n, vector.
+
+    A part compares one block of the cell's residents, which ask, with one block of all that are
+    there, which answer. So a part's size is bounded however large the cell is.
+    """
+    lives = F.count(F.when(F.col("lives"), 1))
+    sizes = placed.groupBy("label", "cell").agg(
+        F.ceil(lives / BLOCK).alias("asking"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("answering")
+    )
+    held = placed.join(sizes.where("asking > 0"), ["label", "cell"]).withColumns(
+        {"ask": F.expr("pmod(xxhash64(node), asking)"), "answer": F.expr("pmod(xxhash64(node, 1), answering)")}
+    )
+    asked = "IF(lives, transform(sequence(0, answering - 1), j -> ask * answering + j), array())"
+    answered = "transform(sequence(0, asking - 1), i -> i * answering + answer)"
+    dealt = held.withColumn("part", F.explode(F.expr(f"array_union({asked}, {answered})")))
+    asks, answers = F.expr("lives AND part div answering = ask"), F.expr("part % answering = answer")
+    return dealt.select("label", "cell", "part", asks.alias("asks"), answers.alias("answers"), "node", "n", "vector")
+
+
 def _compared(table: pa.Table, least: float) -> pa.Table:
-    """Residents of a cell against all that are there: (a, a, links) and links that connect (a, b, null)."""
-    lives = table["lives"].to_numpy()
-    nodes, n = table["node"].to_numpy(), table["n"].to_numpy()
+    """Vectors that ask against those that answer: (a, a, links) and links that connect (a, b, null)."""
+    asks, answers = (np.flatnonzero(table[c].to_numpy()) for c in ("asks", "answers"))
+    nodes, n = table["node"].to_numpy(), table["n"].to_numpy()[answers]
     vectors = unit_rows(matrix(table["vector"].combine_chunks()))
-    residents, root = np.flatnonzero(lives), np.arange(len(nodes))
+    others, root = vectors[answers].T, np.arange(len(nodes))
     a, b, links = [], [], []
-    for at in range(0, len(residents), _PRODUCT_ROWS):
-        rows = residents[at : at + _PRODUCT_ROWS]
-        close = vectors[rows] @ vectors.T >= least
-        close[np.arange(len(rows)), rows] = True
+    for at in range(0, len(asks), _PRODUCT_ROWS):
+        rows = asks[at : at + _PRODUCT_ROWS]
+        own = rows[:, None] == answers
+        close = (vectors[rows] @ others >= least) | own
         a += nodes[rows].tolist()
         b += nodes[rows].tolist()
-        links += (close @ n - 1).tolist()
-        for i in np.flatnonzero(close.sum(1) > 1):
-            roots, first = np.unique(root[close[i]], return_index=True)
-            others = np.flatnonzero(close[i])[first[roots != root[rows[i]]]]
-            if len(others):
-                root[np.isin(root, roots)] = root[rows[i]]
-                a += [nodes[rows[i]]] * len(others)
-                b += nodes[others].tolist()
-                links += [None] * len(others)
+        links += (close @ n - own.any(1)).tolist()
+        for i, row in enumerate(rows):
+            found = answers[close[i]]
+            found = found[root[found] != root[row]]
+            if len(found):
+                roots, first = np.unique(root[found], return_index=True)
+                root[np.isin(root, roots)] = root[row]
+                a += [nodes[row]] * len(first)
+                b += nodes[found[first]].tolist()
+                links += [None] * len(first)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(links, pa.int64())})
 
 
@@ -106,12 +127,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
         ),
         "vector-cells",
     )
-    steps = placed.where("lives").groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / STEP).alias("steps"))
-    dealt = placed.join(steps, ["label", "cell"]).withColumn("step", F.explode(F.expr("sequence(0, steps - 1)")))
-    here = F.col("lives") & (F.pmod(F.xxhash64("node"), "steps") == F.col("step"))
     found = materialize(
-        dealt.withColumn("lives", here).select("label", "cell", "step", "lives", "node", "n", "vector")
-        .groupBy("label", "cell", "step")
+        _block_pairs(placed)
+        .groupBy("label", "cell", "part")
         .applyInArrow(lambda t: _compared(t, least), "a bigint, b bigint, links bigint"),
         "vector-links",
     )
@@ -119,7 +137,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     placed_ids = reached.join(nodes.select("node", "least_id"), "node")
     first = placed_ids.groupBy("component").agg(F.min("least_id").alias("first_id"))
     firsts = placed_ids.join(first, "component").select("node", "first_id")
-    links = found.where("links IS NOT NULL").select(F.col("a").alias("node"), "links")
+    links = found.where("links IS NOT NULL").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     known = nodes.join(links, "node").join(firsts, "node", "left").select(
         "label", "vector", "links", F.coalesce("first_id", "least_id").alias("first_id")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from oeekit.llm import near_vectors
 from oeekit.llm.near_vectors import near_duplicate_vectors
 from oeekit.llm.nearest import nearest_neighbours
 
@@ -40,6 +41,25 @@ def test_links_equal_all_pairs(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 950))
 
 
+def test_no_task_holds_a_whole_large_group(spark, monkeypatch):
+    compared = near_vectors._compared
+
+    def bounded(table, least):
+        assert table.num_rows <= 300, f"{table.num_rows} vectors in one task"
+        return compared(table, least)
+
+    monkeypatch.setattr(near_vectors, "_compared", bounded)
+    for name in {"BLOCK", "STEP"} & set(vars(near_vectors)):
+        monkeypatch.setattr(near_vectors, name, 100)
+    x = 1 + np.random.default_rng(5).normal(size=(600, 8)) * 0.1
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = x @ x.T >= 0.98
+    reach = np.linalg.matrix_power(linked.astype(float), 16) > 0
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (linked[i].sum() - 1, reach[i].argmax()) for i in range(600)}
+
+
 def test_nearest_reach_the_exact_ones(vectors):
     rows = _usable(vectors.collect())
     ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
