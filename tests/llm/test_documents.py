@@ -17,6 +17,7 @@ from oeekit.llm.mixing import mix_sources
 from oeekit.llm.near_duplicates import near_duplicates, superminhash
 from oeekit.llm.packing import pack_documents
 from oeekit.llm.repeated_passages import remove_repeats
+from oeekit.llm.text_hash import BLOCK
 from oeekit.llm.token_counts import count_tokens, recount_edited
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -109,6 +110,14 @@ def test_passages_are_cut_to_the_word_wherever_they_begin(spark, prose):
     assert found[3].text == f"{before[3:]} start  end {after[3:]}"
 
 
+def test_passage_across_the_blocks_of_a_long_text(spark, prose):
+    long = prose(450_000, 4)
+    assert len(long) > 2 * BLOCK
+    edge = len(long[:BLOCK].split())
+    docs = spark.createDataFrame([(0, " ".join(long.split()[edge - 27 : edge + 28])), (1, long)], "doc_id bigint, text string")
+    assert {r.doc_id: r.words_removed for r in remove_repeats(docs).collect()} == {0: 0, 1: 55}
+
+
 def test_language_of_held_out_texts(spark):
     # Made up for the test: two languages with letters of their own.
     make = lambda letters, i: " ".join("".join(letters[(i * 7 + j * k) % len(letters)] for k in range(1, 6)) for j in range(1, 30))
