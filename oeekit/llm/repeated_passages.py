@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oeekit.llm.text_hash import _powers, mix64, text_buffer, word_blocks
@@ -177,6 +177,25 @@ def _shared(found: DataFrame, column: str) -> DataFrame:
     return found.groupBy(column).agg(F.min("doc").alias("first"), F.max("doc").alias("final")).where("first < final").drop("final")
 
 
+def _ranked(docs: DataFrame, id_col: str) -> DataFrame:
+    """Each row with its document's rank: row, doc. Rows without an id are stored with a number,
+    so that each keeps its rank whenever it is read, and take the highest ranks."""
+    doc = F.col(id_col).cast("bigint")
+    rows = docs.select(F.struct("*").alias("row"), doc.alias("doc"))
+    numbered = docs.where(doc.isNull()).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    unnamed = materialize(numbered, "rows-without-id")
+    count = unnamed.count()
+    if not count:
+        return rows
+    task = F.shiftright("number", 33)
+    sizes = unnamed.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("task")) - F.col("n")
+    starts = sizes.select("task", (before + (_NO_ID - count + 1)).alias("start"))
+    last = unnamed.withColumn("task", task).join(F.broadcast(starts), "task")
+    within = F.col("number").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.where("doc IS NOT NULL").union(last.select("row", (F.col("start") + within).alias("doc")))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Remove from each text the passages of `least_words` words or more that a document with a
     smaller id, or the text itself further up, already has.
@@ -184,11 +203,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns every row and column with the remaining text, kept_spans (its pieces' start and end
     in characters of the original text) and words_removed; columns of these names are replaced.
     A text that is repeated as a whole becomes empty. Null texts stay null. Rows that share an id
-    count as one document, and so do rows without an id, which rank last.
+    count as one document; rows without an id are documents of their own, which rank last.
     """
     kept = docs.drop("kept_spans", "words_removed")
-    doc = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID))
-    texts = kept.select(doc.alias("doc"), F.col(text_col).alias("text"))
+    ranked = _ranked(kept, id_col)
+    texts = ranked.select("doc", F.col("row")[text_col].alias("text"))
     anchors = materialize(texts.mapInArrow(lambda b: _anchored(b, least_words), "doc bigint, anchor bigint"), "passage-anchors")
     common = anchors.join(_shared(anchors, "anchor"), "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
     digests = materialize(
@@ -198,7 +217,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     later = digests.join(_shared(digests, "digest"), "digest").where("doc > first")
     repeated = later.groupBy("doc").agg(F.collect_set("digest").alias("repeated"))
-    held = kept.select(F.struct("*").alias("row"), doc.alias("doc")).join(repeated, "doc", "left")
+    held = ranked.join(repeated, "doc", "left")
     ready = held.select(*(F.col("row")[c].alias(c) for c in kept.columns), F.col("repeated").alias("_repeated"))
     schema = kept.withColumns(
         {"kept_spans": F.lit(None).cast("array<struct<start: bigint, end: bigint>>"), "words_removed": F.lit(0).cast("bigint")}

@@ -118,6 +118,13 @@ def test_passage_across_the_blocks_of_a_long_text(spark, prose):
     assert {r.doc_id: r.words_removed for r in remove_repeats(docs).collect()} == {0: 0, 1: 55}
 
 
+def test_rows_without_id_are_documents_of_their_own(spark, prose):
+    docs = spark.createDataFrame([(None, prose(60, 5))] * 3 + [(None, prose(60, 6)), (7, prose(60, 6))], "doc_id bigint, text string")
+    found = remove_repeats(docs).collect()
+    assert sorted(r.words_removed for r in found) == [0, 0, 60, 60, 60]
+    assert [r.words_removed for r in found if r.doc_id == 7] == [0]
+
+
 def test_language_of_held_out_texts(spark):
     # Made up for the test: two languages with letters of their own.
     make = lambda letters, i: " ".join("".join(letters[(i * 7 + j * k) % len(letters)] for k in range(1, 6)) for j in range(1, 30))
