@@ -36,3 +36,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_scratch_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+def store_bytes(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write one file through Hadoop's file system API, so that `path` may lie in any store
+    that Spark reaches. Returns the full path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = store.create(target, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return store.makeQualified(target).toString()
