@@ -25,7 +25,7 @@ from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
 #: Shards that are mined apart, words of the longest phrase, bytes of text whose phrases are counted together.
-SHARDS, LONGEST, COUNTED_BYTES = 8, 4, 16 << 20
+SHARDS, LONGEST, COUNTED_BYTES = 8, 4, 5 << 20
 #: The filter of candidates has 2**27 bits, which is 16 MB.
 FILTER_BITS = 27
 
