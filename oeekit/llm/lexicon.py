@@ -27,7 +27,7 @@ from oeekit.plans.scratch import new_scratch_folder, store_bytes
 from oeekit.sources.tables import read_table
 
 #: Words in a lexicon, the longest of them in bytes, and bytes of text whose words are counted together.
-LEXICON_WORDS, LONGEST_WORD, COUNTED_BYTES = 1 << 18, 32, 16 << 20
+LEXICON_WORDS, LONGEST_WORD, COUNTED_BYTES = 1 << 18, 32, 4 << 20
 #: Bytes of ids or of decoded text that go back to Spark together.
 OUTPUT_BYTES = 4 << 20
 
