@@ -25,7 +25,7 @@ from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
 #: Shards that are mined apart, words of the longest phrase, bytes of text whose phrases are counted together.
-SHARDS, LONGEST, COUNTED_BYTES = 8, 4, 5 << 20
+SHARDS, LONGEST, COUNTED_BYTES = 8, 4, 3 << 20
 #: The filter of candidates has 2**27 bits, which is 16 MB.
 FILTER_BITS = 27
 
@@ -37,13 +37,14 @@ _FOLDED[list(b".,;:!?\n\x0b\x0c\r")] = _STOP
 _FOLDED[ord("\t")] = ord(" ")
 
 
-def _phrases(run: WordRun, languages: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each length from 1 to LONGEST, the hash of the phrase that starts at each word, and
+def _phrases(run: WordRun, languages: np.ndarray, longest: int = LONGEST) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length from 1 to `longest`, the hash of the phrase that starts at each word, and
     whether its words stand in one piece of one text."""
-    stops = np.concatenate([[0], np.cumsum(run.data == _STOP)])
+    stops = np.zeros(len(run.data) + 1, np.int32)
+    np.cumsum(run.data == _STOP, out=stops[1:])
     joined = (run.rows[1:] == run.rows[:-1]) & (stops[run.starts[1:]] == stops[run.ends[:-1]])
     hashes, whole = [mix64(run.hashes + languages[run.rows])], [np.ones(len(run.hashes), bool)]
-    for more in range(1, min(LONGEST, len(run.hashes))):
+    for more in range(1, min(longest, len(run.hashes))):
         hashes.append(mix64(hashes[-1][:-1] * np.uint64(31) + run.hashes[more:]))
         whole.append(whole[-1][:-1] & joined[more - 1 :])
     return hashes, whole
@@ -74,7 +75,7 @@ def _mined(batches: Iterator[pa.RecordBatch], pairs: Broadcast | None) -> Iterat
     for batch in batches:
         languages = batch["language"].to_numpy().view(np.uint64)
         for run, old in _continued(word_runs(translated(batch["text"], _FOLDED), COUNTED_BYTES)):
-            hashes, whole = _phrases(run, languages)
+            hashes, whole = _phrases(run, languages, 2 if pairs is None else LONGEST)
             if pairs is not None and len(hashes) > 1:
                 frequent = passes(pairs.value, hashes[1]) & whole[1]
                 for n in range(2, len(hashes)):
@@ -98,14 +99,15 @@ def _counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterat
             hashes, whole = _phrases(run, languages)
             rows, sizes = np.unique(run.rows[old:], return_counts=True)
             yield _phrase_rows(batch["lang"], rows, 0, pa.array([""] * len(rows), pa.string()), sizes)
+            more_space = np.concatenate([[0], np.cumsum(run.starts[1:] - run.ends[:-1] - 1)])
             for n, (own, valid) in enumerate(zip(hashes, whole)):
                 new = np.flatnonzero(valid[max(0, old - n) :]) + max(0, old - n)
                 new = new[passes(candidates.value, own[new])]
                 _, first, times = np.unique(own[new], return_index=True, return_counts=True)
                 first = new[first]
                 text = strings(run.data, run.starts[first], run.ends[first + n])
-                if n and (run.starts[1:] - run.ends[:-1] > 1).any():
-                    text = pc.replace_substring_regex(text, " +", " ")
+                spaced = pa.array(more_space[first + n] > more_space[first])
+                text = pc.replace_with_mask(text, spaced, pc.replace_substring_regex(text.filter(spaced), " +", " "))
                 yield _phrase_rows(batch["lang"], run.rows[first], n + 1, text, times)
 
 
