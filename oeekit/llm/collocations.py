@@ -25,7 +25,9 @@ from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
 #: Shards that are mined apart, words of the longest phrase, bytes of text whose phrases are counted together.
-SHARDS, LONGEST, COUNTED_BYTES = 8, 4, 3 << 20
+SHARDS, LONGEST, COUNTED_BYTES = 4, 4, 3 << 20
+#: Rows whose text is folded at once.
+TOGETHER = 2_000
 #: The filter of candidates has 2**27 bits, which is 16 MB.
 FILTER_BITS = 27
 
@@ -68,11 +70,15 @@ def _continued(runs: Iterator[WordRun]) -> Iterator[tuple[WordRun, int]]:
         last = run
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER))
+
+
 def _mined(batches: Iterator[pa.RecordBatch], pairs: Broadcast | None) -> Iterator[pa.RecordBatch]:
     """(text, language) to (shard, hash, times): words and pairs, or the longer phrases whose
     pairs the filter `pairs` has."""
     shard = TaskContext.get().partitionId() % SHARDS
-    for batch in batches:
+    for batch in _parts(batches):
         languages = batch["language"].to_numpy().view(np.uint64)
         for run, old in _continued(word_runs(translated(batch["text"], _FOLDED), COUNTED_BYTES)):
             hashes, whole = _phrases(run, languages, 2 if pairs is None else LONGEST)
@@ -93,7 +99,7 @@ def _mined(batches: Iterator[pa.RecordBatch], pairs: Broadcast | None) -> Iterat
 def _counted(batches: Iterator[pa.RecordBatch], candidates: Broadcast) -> Iterator[pa.RecordBatch]:
     """(text, language, lang) to (lang, words, phrase, times) for phrases that the filter has; the
     empty phrase of 0 words stands for all words."""
-    for batch in batches:
+    for batch in _parts(batches):
         languages = batch["language"].to_numpy().view(np.uint64)
         for run, old in _continued(word_runs(translated(batch["text"], _FOLDED), COUNTED_BYTES)):
             hashes, whole = _phrases(run, languages)
