@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from oeekit.llm import near_vectors
+from oeekit.llm import near_vectors, nearest
 from oeekit.llm.near_vectors import near_duplicate_vectors
 from oeekit.llm.nearest import nearest_neighbours
 
@@ -60,18 +60,34 @@ def test_no_task_holds_a_whole_large_group(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (linked[i].sum() - 1, reach[i].argmax()) for i in range(600)}
 
 
-def test_nearest_reach_the_exact_ones(vectors):
+def _recall(vectors, found, count):
+    """Share of the exact neighbours that were found; ranks and scores must be exact."""
     rows = _usable(vectors.collect())
     ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10).collect()
-    hits = 0
-    queries = [i for i in ids if i % 20 == 0]
+    hits, queries = 0, [i for i in ids if i % 20 == 0]
+    own = {q: sorted((r for r in found if r.query_id == q), key=lambda r: r.rank) for q in queries}
     for q in queries:
-        order = [i for i in ids[np.argsort(-(x @ x[ids == q][0]), kind="stable")] if i != q][:10]
-        own = sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)
-        assert [r.rank for r in own] == list(range(1, 11))
-        hits += len({r.vec_id for r in own} & set(order))
-    assert hits >= 0.9 * 10 * len(queries)
+        score = dict(zip(ids.tolist(), (x @ x[ids == q][0]).tolist()))
+        order = sorted((i for i in score if i != q), key=lambda i: (-score[i], i))[:count]
+        assert [r.rank for r in own[q]] == list(range(1, count + 1))
+        assert np.allclose([r.score for r in own[q]], [score[r.vec_id] for r in own[q]])
+        hits += len({r.vec_id for r in own[q]} & set(order))
+    return hits / count / len(queries)
+
+
+def test_nearest_reach_the_exact_ones(vectors):
+    assert _recall(vectors, nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10).collect(), 10) >= 0.9
+
+
+def test_nearest_over_many_shards(spark, vectors, monkeypatch):
+    """Vectors without any grouping need all shards; grouped ones are found in the closest cells."""
+    monkeypatch.setattr(nearest, "SHARD", 60)
+    monkeypatch.setattr(nearest, "QUERIES", 7)
+    assert _recall(vectors, nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 10, probes=None).collect(), 10) >= 0.9
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 1, 12)) * 3 + rng.normal(size=(30, 50, 12))
+    grouped = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x.reshape(-1, 12))], "vec_id bigint, embedding array<double>")
+    assert _recall(grouped, nearest_neighbours(grouped, grouped.where("vec_id % 20 = 0"), 10).collect(), 10) >= 0.9
 
 
 def test_no_vectors(vectors):
