@@ -5,10 +5,37 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders that the running job has made for itself.
+_OWN_FOLDERS: ContextVar[list[str] | None] = ContextVar("own_folders", default=None)
+
+
+@contextmanager
+def scratch_job(spark: SparkSession) -> Iterator[None]:
+    """A job whose materialized copies go when it ends, whether or not it succeeds.
+
+    Nothing that is read from them may leave the job. A job inside another one belongs to that.
+    """
+    if _OWN_FOLDERS.get() is not None:
+        yield
+        return
+    own: list[str] = []
+    token = _OWN_FOLDERS.set(own)
+    try:
+        yield
+    finally:
+        _OWN_FOLDERS.reset(token)
+        for folder in own:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (`spark.checkpoint.dir`, or the
     SparkContext's checkpoint directory)."""
@@ -34,6 +61,8 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_scratch_folder(spark, purpose)
+    if (own := _OWN_FOLDERS.get()) is not None:
+        own.append(folder)
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 

@@ -525,24 +525,24 @@ def stream_downtime_breaches_table(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_report_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the CSV reports imported by the streaming ingest."""
+    """Import the CSV reports into a new log as a stream and return their cleaned rows."""
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_report_ingest
 
     out = new_scratch_folder(spark, "report-stream")
-    start_report_ingest(_stream_of(spark, tables_dir, "report_lines"), out).awaitTermination()
+    start_report_ingest(_stream_of(spark, tables_dir, "report_lines"), out, _new_table("log")).awaitTermination()
     rows = ingested(spark, out, "rows")
     return rows if rows is not None else spark.createDataFrame([], _REPORT_ROW_SCHEMA)
 
 
 def stream_entry_ingest_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries stored by the streaming entry ingest."""
+    """Store the hand-keyed entries in a new log as a stream and return them as completed."""
     from oeekit.plans.scratch import new_scratch_folder
     from oeekit.streaming.ingest import ingested, start_entry_ingest
 
     out = new_scratch_folder(spark, "entry-stream")
     catalogue = _catalogue(spark, tables_dir)
-    start_entry_ingest(_stream_of(spark, tables_dir, "manual_entries"), catalogue, out).awaitTermination()
+    start_entry_ingest(_stream_of(spark, tables_dir, "manual_entries"), catalogue, out, _new_table("log")).awaitTermination()
     rows = ingested(spark, out, "accepted")
     return rows if rows is not None else spark.createDataFrame([], _ACCEPTED_ENTRY_SCHEMA)
 

@@ -8,6 +8,10 @@ the keys it changed, and `foreachBatch` upserts them into a keyed table (see
 rows: the state and the source offsets are committed together, and a replayed batch
 overwrites its own output.
 
+Rows of the stored log carry its generation, which is part of every key. So when the log is emptied
+or merged under a running stream, sums start from nothing, and readers that name the log see only
+those of its newest generation, even before a new row has arrived.
+
 State grows with the number of grain keys. Where late rows may be dropped, a watermark on
 `created_at` would bound it; these jobs keep every row, as the analyses require.
 """
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +29,19 @@ from oeekit.functions.columns import nz
 from oeekit.operators.kpis import KPI_COLUMNS, kpis_from_groups
 from oeekit.operators.oee import GRAIN_COLUMNS, keys_present, oee_factors, oee_losses
 from oeekit.schema import GRAIN_KEYS
+from oeekit.sinks.store import GENERATION_COLUMN, log_generation
 from oeekit.streaming.state import read_latest, write_batch
 
 
+def _generation(log_stream: DataFrame) -> Column:
+    """The generation of each row; streams of plain folders have only one."""
+    known = GENERATION_COLUMN in log_stream.columns
+    return F.col(GENERATION_COLUMN) if known else F.lit(0).alias(GENERATION_COLUMN)
+
+
 def _running_sums(log_stream: DataFrame) -> DataFrame:
     # Per grain key, null keys included (whole-log totals count those rows too).
-    return log_stream.groupBy(*GRAIN_KEYS).agg(
+    return log_stream.groupBy(_generation(log_stream), *GRAIN_KEYS).agg(
         F.sum(nz("downtime")).alias("downtime"),
         F.sum(nz("quantity")).alias("quantity"),
         F.sum(nz("scrap")).alias("scrap"),
@@ -44,12 +55,12 @@ def start_grain_refresh(
     state_dir: str,
     trigger_available_now: bool = True,
     query_name: str | None = None,
+    every: str = "1 minute",
 ) -> StreamingQuery:
     """Start keeping the grain key groups of a log stream current.
 
     `state_dir` holds the checkpoint (`checkpoint/`) and the upserted group sums
-    (`groups/`). Read results with `current_grain` or `current_kpis`. When the log is
-    emptied, start over with a new `state_dir` (its generation changes).
+    (`groups/`). Read results with `current_grain` or `current_kpis`.
     """
     groups_path = posixpath.join(state_dir, "groups")
 
@@ -64,27 +75,37 @@ def start_grain_refresh(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if trigger_available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if trigger_available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
-def _current_groups(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return read_latest(spark, posixpath.join(state_dir, "groups"), GRAIN_KEYS)
+def _current(spark: SparkSession, path: str, keys: list[str], log_table: str | None) -> DataFrame | None:
+    """The newest sums of each key in the log's generation or, without a log, the newest kept."""
+    kept = read_latest(spark, path, [GENERATION_COLUMN, *keys])
+    if kept is None:
+        return None
+    newest = log_generation(spark, log_table) if log_table else kept.agg(F.max(GENERATION_COLUMN)).first()[0]
+    return kept.where(F.col(GENERATION_COLUMN) == F.lit(newest)).drop(GENERATION_COLUMN)
 
 
-def current_grain(spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The OEE grain as kept by the stream: equal to `oee_grain` over every row so far."""
-    groups = _current_groups(spark, state_dir)
+def current_grain(
+    spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG, log_table: str | None = None
+) -> DataFrame:
+    """The OEE grain as kept by the stream: equal to `oee_grain` over every row so far. A stream
+    over a stored log names it as `log_table`, so that an emptied log has an empty grain at once."""
+    groups = _current(spark, posixpath.join(state_dir, "groups"), GRAIN_KEYS, log_table)
     if groups is None:
         return spark.createDataFrame([], _empty_grain_schema())
     return oee_losses(oee_factors(groups.where(keys_present()), cfg), cfg).select(*GRAIN_COLUMNS)
 
 
-def current_kpis(spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
+def current_kpis(
+    spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG, log_table: str | None = None
+) -> DataFrame:
     """The KPI record as kept by the stream: equal to `kpi_summary` over every row so far.
     Means come from the current grain, so a late row joining a group changes that group's
     ratios rather than adding a row."""
-    groups = _current_groups(spark, state_dir)
+    groups = _current(spark, posixpath.join(state_dir, "groups"), GRAIN_KEYS, log_table)
     if groups is None:
         return spark.createDataFrame([], _empty_kpi_schema())
     flagged = oee_losses(oee_factors(groups, cfg), cfg).withColumn("in_grain", keys_present())
@@ -103,7 +124,7 @@ def start_breach_refresh(
         write_batch(batch, days_path, batch_id)
 
     writer = (
-        log_stream.groupBy("day")
+        log_stream.groupBy(_generation(log_stream), "day")
         .agg(F.sum(nz("downtime")).alias("downtime"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(state_dir, "checkpoint"))
@@ -113,9 +134,11 @@ def start_breach_refresh(
     return writer.start()
 
 
-def current_breach_days(spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
+def current_breach_days(
+    spark: SparkSession, state_dir: str, cfg: OeeConfig = DEFAULT_CONFIG, log_table: str | None = None
+) -> DataFrame:
     """Days whose kept downtime total exceeds the daily ceiling."""
-    days = read_latest(spark, posixpath.join(state_dir, "days"), ["day"])
+    days = _current(spark, posixpath.join(state_dir, "days"), ["day"], log_table)
     if days is None:
         return spark.createDataFrame([], "day date, downtime double")
     return days.where(F.col("downtime") > F.lit(float(cfg.max_daily_downtime))).select("day", "downtime")

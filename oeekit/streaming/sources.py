@@ -8,6 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from oeekit.schema import LOG_COLUMNS
+from oeekit.sinks.store import GENERATION_COLUMN
+
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files added to `folder`, oldest first."""
@@ -31,18 +34,6 @@ def table_schema(spark: SparkSession, tables_dir: str, name: str) -> StructType:
 
 
 def stream_log_table(spark: SparkSession, table: str) -> DataFrame:
-    """Stream the rows appended to the stored log table (see `oeekit.sinks.store`), with
-    the log's 17 columns."""
-    from oeekit.schema import LOG_COLUMNS
-
-    return spark.readStream.table(table).select(*LOG_COLUMNS)
-
-
-def state_dir_for(spark: SparkSession, table: str, root: str) -> str:
-    """Where state derived from the log table lives for its current generation: emptying
-    the log raises the generation, so streams started afterwards begin from scratch."""
-    import posixpath
-
-    from oeekit.sinks.store import log_generation
-
-    return posixpath.join(root, table, f"gen={log_generation(spark, table)}")
+    """Stream the rows appended to the stored log table (see `oeekit.sinks.store`): the log's 17
+    columns and the generation that each row was stored in."""
+    return spark.readStream.table(table).select(*LOG_COLUMNS, GENERATION_COLUMN)

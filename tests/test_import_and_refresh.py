@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oeekit.operators.corrections import later_imports
 from oeekit.plans.clean import build_clean_log
 from oeekit.plans.ingest import import_and_refresh
-from oeekit.sinks.store import ensure_log_table, overwrite_batch, read_log
+from oeekit.sinks.store import ensure_log_table, load_batch, read_log
 from oeekit.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def test_repeated_run_stores_everything_once(spark, small_tables):
     log = f"log_{run}"
     before = read_table(spark, small_tables, "production_log")
     ensure_log_table(spark, log)
-    overwrite_batch(spark, before, log, "given")
+    load_batch(spark, before, log, "given")
     inputs = [read_table(spark, small_tables, n) for n in ("report_lines", "workbook_cells", "manual_entries", "fault_codes")]
 
     def imported():

@@ -3,9 +3,11 @@ and the period report written as two tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from oeekit.operators.breakdowns import period_report_daily
 from oeekit.operators.oee import oee_grain
 from oeekit.plans.ingest import import_csv_reports, store_entries, store_import
 from oeekit.plans.report import report_summary, write_period_report
-from oeekit.sinks.store import export_log_csv, log_generation, read_log, truncate_log
+from oeekit.plans.scratch import materialize, scratch_job
+from oeekit.sinks.claims import claim_numbers
+from oeekit.sinks.store import append_log, export_log_csv, log_generation, merge_log, read_log, truncate_log
 from oeekit.sources.tables import read_table
 
 
@@ -41,7 +45,7 @@ def test_append_is_repeatable_and_truncate_empties(spark, small_tables):
     n = result.rows.count()
     outcomes = "outcomes_" + uuid.uuid4().hex[:12]
     assert store_import(spark, result, table, outcomes, "run-1") == n
-    # The same run again (a restart) replaces its rows instead of adding them.
+    # The same run again (a restart) leaves its rows as they are.
     assert store_import(spark, result, table, outcomes, "run-1") == n
     assert read_log(spark, table).count() == n
     # Another run of the same files is a new import and doubles the rows.
@@ -61,6 +65,61 @@ def test_append_is_repeatable_and_truncate_empties(spark, small_tables):
     assert read_log(spark, table).count() == n
 
 
+def test_writers_at_the_same_moment_share_no_id(spark, small_tables):
+    table = _table_name()
+    rows = read_table(spark, small_tables, "production_log").drop("record_id", "created_at")
+    append_log(spark, rows.limit(10), table, "before")
+    with ThreadPoolExecutor(4) as writers:
+        stored = list(writers.map(lambda i: append_log(spark, rows, table, f"writer {i}'s"), range(4)))
+    log = read_log(spark, table)
+    assert stored == [rows.count()] * 4
+    assert log.count() == log.select("record_id").distinct().count() == 10 + sum(stored)
+    assert log.agg(F.min("record_id")).first()[0] > 0
+
+
+def test_claims_are_unique_and_rise(spark):
+    with ThreadPoolExecutor(8) as writers:
+        folder = os.path.join(tempfile.mkdtemp(prefix="claims-"), "numbers")
+        claims = list(writers.map(lambda _: claim_numbers(spark, folder, 3, lambda: 7), range(16)))
+    drawn = [n for own in claims for n in own]
+    assert sorted(drawn) == list(range(7, 7 + 48)) and all(own == sorted(own) for own in claims)
+
+
+def test_merging_keeps_rows_and_known_batches(spark, small_tables):
+    table = _table_name()
+    log = read_table(spark, small_tables, "production_log")
+    for i in range(5):
+        append_log(spark, log.where(F.col("record_id") % 5 == i), table, f"part-{i}")
+    before = read_log(spark, table).collect()
+    assert merge_log(spark, table) == 5
+    assert sorted(read_log(spark, table).collect(), key=repr) == sorted(before, key=repr)
+    assert append_log(spark, log, table, "part-3") == 0  # stored before the merge
+    assert merge_log(spark, table) == 1 and append_log(spark, log, table, "part-3") == 0
+    append_log(spark, log.limit(3), table, "new")
+    assert read_log(spark, table).count() == len(before) + 3
+
+
+def test_a_period_lists_only_its_months(spark, small_tables):
+    table = _table_name()
+    log = read_table(spark, small_tables, "production_log")
+    append_log(spark, log, table, "all")
+    first, last = dt.date(2025, 3, 10), dt.date(2025, 4, 20)
+    period = read_log(spark, table, first, last)
+    months = {path.split("month=")[1][:7] for path in period.inputFiles()}
+    assert months == {"2025-03", "2025-04"}
+    assert period.count() == log.where(F.col("day").between(first, last)).count()
+
+
+def test_jobs_leave_no_copies(spark, small_tables):
+    rows = read_table(spark, small_tables, "production_log").limit(5)
+    with scratch_job(spark):
+        copy = materialize(rows, "own")
+        (kept,) = {os.path.dirname(path.removeprefix("file://")) for path in copy.inputFiles()}
+        assert os.path.isdir(kept)
+    assert not os.path.exists(kept)
+    assert materialize(rows, "shared").count() == 5  # outside a job copies stay
+
+
 def test_stored_entries(spark, small_tables):
     table = _table_name()
     rejects = "rejects_" + uuid.uuid4().hex[:12]

@@ -101,43 +101,52 @@ def test_entry_stream_equals_batch_check(spark, small_tables):
 
 def test_compaction_keeps_the_current_table(spark, small_tables):
     from oeekit.schema import GRAIN_KEYS
+    from oeekit.sinks.store import GENERATION_COLUMN
     from oeekit.streaming.state import compact
 
+    keys = [GENERATION_COLUMN, *GRAIN_KEYS]
+
     log = read_table(spark, small_tables, "production_log")
     source = tempfile.mkdtemp(prefix="log-stream-")
     state = tempfile.mkdtemp(prefix="grain-state-")
     parts = _feed_in_parts(log, "record_id", os.path.join(source, "log"), 3)
     next(parts)
     start_grain_refresh(stream_folder(spark, os.path.join(source, "log"), log.schema), state).awaitTermination()
-    assert compact(spark, os.path.join(state, "groups"), GRAIN_KEYS) is not None
+    assert compact(spark, os.path.join(state, "groups"), keys) is not None
     for _ in parts:
         start_grain_refresh(stream_folder(spark, os.path.join(source, "log"), log.schema), state).awaitTermination()
     assert _rows(current_grain(spark, state)) == _rows(oee_grain(log))
-    compact(spark, os.path.join(state, "groups"), GRAIN_KEYS)
+    compact(spark, os.path.join(state, "groups"), keys)
     assert _rows(current_kpis(spark, state)) == _rows(kpi_summary(log))
 
 
-def test_stream_over_the_log_table_starts_over_after_truncation(spark, small_tables):
+def test_running_stream_starts_over_when_the_log_is_emptied_or_merged(spark, small_tables):
     import uuid
 
-    from oeekit.sinks.store import append_log, read_log, truncate_log
-    from oeekit.streaming.sources import state_dir_for, stream_log_table
+    from oeekit.sinks.store import append_log, merge_log, read_log, truncate_log
+    from oeekit.streaming.sources import stream_log_table
 
     table = "log_" + uuid.uuid4().hex[:12]
-    root = tempfile.mkdtemp(prefix="log-state-")
+    state = tempfile.mkdtemp(prefix="log-state-")
     log = read_table(spark, small_tables, "production_log").drop("record_id", "created_at")
     append_log(spark, log.where("day < '2025-07-01'"), table, "first")
-    append_log(spark, log.where("day >= '2025-07-01'"), table, "second")
-    state = state_dir_for(spark, table, root)
-    start_grain_refresh(stream_log_table(spark, table), state).awaitTermination()
-    assert _rows(current_grain(spark, state)) == _rows(oee_grain(read_log(spark, table)))
-
-    truncate_log(spark, table)
-    append_log(spark, log.where("day >= '2026-01-01'"), table, "third")
-    fresh = state_dir_for(spark, table, root)
-    assert fresh != state
-    start_grain_refresh(stream_log_table(spark, table), fresh).awaitTermination()
-    assert _rows(current_grain(spark, fresh)) == _rows(oee_grain(read_log(spark, table)))
+    stream = start_grain_refresh(stream_log_table(spark, table), state, trigger_available_now=False, every="1 second")
+    same = lambda: _rows(current_grain(spark, state, log_table=table)) == _rows(oee_grain(read_log(spark, table)))
+    try:
+        append_log(spark, log.where("day >= '2025-07-01'"), table, "second")
+        append_log(spark, log.where("day >= '2025-07-01'"), table, "second")  # a repeated import
+        stream.processAllAvailable()
+        assert same()
+        merge_log(spark, table)
+        stream.processAllAvailable()
+        assert same() and read_log(spark, table).count() == log.count()
+        truncate_log(spark, table)
+        assert current_grain(spark, state, log_table=table).isEmpty()
+        append_log(spark, log.where("day >= '2026-01-01'"), table, "third")
+        stream.processAllAvailable()
+        assert same() and not read_log(spark, table).isEmpty()
+    finally:
+        stream.stop()
 
 
 def test_streams_append_to_one_log_once(spark, small_tables):
