@@ -88,10 +88,11 @@ def blank(c: Column) -> Column:
 
 
 def plain_number(value: Column) -> Column:
-    """The shortest decimal text of a double, with a decimal point and never an exponent.
-
-    Doubles that need more than 20 digits before the point or 18 behind it keep Spark's text.
-    """
+    """The shortest decimal text of a double, with a decimal point and never an exponent."""
     text = value.cast("string")
-    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
-    return F.when(F.contains(text, F.lit("E")), F.coalesce(digits, text)).otherwise(text)
+    digits = F.rtrim(F.replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), F.lit("."), F.lit("")), F.lit("0"))
+    point = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int") + 1  # digits before the decimal point
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.concat(F.rpad(digits, point, "0"), F.lit("."), F.greatest(F.substr(digits, point + 1), F.lit("0")))
+    moved = F.concat(F.regexp_extract(text, "^-?", 0), F.when(point <= 0, small).otherwise(large))
+    return F.when(F.contains(text, F.lit("E")), moved).otherwise(text)

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from oeekit.functions.columns import plain_number
 from oeekit.operators import downtime, kpis, selection
 from oeekit.operators.cardinality import approx_distinct_by_line
 from oeekit.operators.oee import oee_grain
@@ -168,3 +169,12 @@ def test_xlsx_decoding():
     assert ("book.xlsx", 0, "Données", 2, 2, None, 1200.5, False) in cells
     assert ("book.xlsx", 1, "Notes", 1, 1, "quantite", None, False) in cells
     assert decode_xlsx("broken.xlsx", b"not a zip") == []
+
+
+def test_number_text_has_no_exponent_at_any_size(spark):
+    values = {
+        0.0: "0.0", 21.0: "21.0", 1.5e20: "150000000000000000000.0", -1.5e-19: "-0.00000000000000000015", 12345678.25: "12345678.25",
+        1e7: "10000000.0", 0.00012: "0.00012", -2.5e300: "-25" + "0" * 299 + ".0", 3.25e-200: "0." + "0" * 199 + "325",
+    }
+    rows = spark.createDataFrame([(v,) for v in values], "value double").select("value", plain_number(F.col("value"))).collect()
+    assert dict(map(tuple, rows)) == values
