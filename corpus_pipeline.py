@@ -7,6 +7,7 @@ reads them. All but the last return the columns of the documents table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,31 +24,46 @@ from oeekit.sources.tables import read_table
 SURE = 0.5
 
 
+def _beside(docs: DataFrame, added: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`step` over documents whose own columns may have the names that it adds; theirs stay."""
+    own = {name: f"_own_{name}" for name in added if name in docs.columns}
+    return step(docs.withColumnsRenamed(own)).select(*(F.col(own.get(name, name)).alias(name) for name in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language the network recognises, learnt from the labelled ones."""
-    found = identify_language(docs, train_language_network(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= SURE)).select(docs.columns)
+    """Documents whose language the network recognises, learnt from the labelled ones.
+
+    Null, empty and letterless texts go. Repeated rows and null ids stay as they are.
+    """
+    network = train_language_network(docs)
+    sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= SURE)
+    return _beside(docs, ["lang_pred", "score"], lambda own: identify_language(own, network).where(sure))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; repeated rows become one."""
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Repeated rows become one. Null and empty texts are near no other, and rows without an id stay.
+    """
     dropped = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones have; those with nothing left go."""
-    rest = remove_repeats(docs).where(r"text RLIKE '\\S'")
+    """Documents without the passages that earlier ones have; those with nothing left go, and so do
+    null and blank texts. n_chars follows the text."""
+    rest = _beside(docs, ["kept_spans", "words_removed"], remove_repeats).where(r"text RLIKE '\\S'")
     return rest.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the shares that the sources' weights give."""
+    """Documents in the shares that the sources' weights give; texts without words go. n_chars
+    follows the text."""
     return mix_sources(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of at most 2048 ids."""
+    """Token sequences of at most 2048 ids; a text without words is its end mark alone."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
