@@ -31,19 +31,24 @@ def oee_by_shift(log: DataFrame, shifts: DataFrame, cfg: OeeConfig = DEFAULT_CON
     )
 
 
-def oee_with_and_without(log: DataFrame, added: Column, cfg: OeeConfig = DEFAULT_CONFIG) -> DataFrame:
+def oee_with_and_without(
+    log: DataFrame, added: Column, cfg: OeeConfig = DEFAULT_CONFIG, log_rows: Column | None = None
+) -> DataFrame:
     """Each day's mean OEE over all log rows and over those that aren't `added`.
 
     Returns day, other_rows, added_rows, oee_without and oee_with; a mean is null when the day
     has no OEE grain over those rows. An added row joins the sums of the grain group that it
     belongs to. Both versions come from one aggregation of the log.
+
+    `log` may also hold sums of log rows by grain key, each counting for `log_rows` rows.
     """
+    count = F.lit(1) if log_rows is None else log_rows
     groups = (
         log.withColumn("_added", F.coalesce(added, F.lit(False)))
         .groupBy(*GRAIN_KEYS)
         .agg(
-            F.count_if("_added").alias("added_rows"),
-            F.count_if(~F.col("_added")).alias("other_rows"),
+            F.sum(F.when(F.col("_added"), count).otherwise(0)).alias("added_rows"),
+            F.sum(F.when(F.col("_added"), 0).otherwise(count)).alias("other_rows"),
             *[F.sum(nz(m)).alias(f"_all_{m}") for m in MEASURE_COLUMNS],
             *[F.sum(F.when(F.col("_added"), 0.0).otherwise(nz(m))).alias(f"_other_{m}") for m in MEASURE_COLUMNS],
         )

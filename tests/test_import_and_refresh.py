@@ -21,13 +21,15 @@ def test_repeated_run_stores_everything_once(spark, small_tables):
     load_batch(spark, before, log, "given")
     inputs = [read_table(spark, small_tables, n) for n in ("report_lines", "workbook_cells", "manual_entries", "fault_codes")]
 
-    def imported():
-        days = import_and_refresh(spark, *inputs, log, f"outcomes_{run}", f"rejects_{run}", "waiting").collect()
+    def imported(**options):
+        days = import_and_refresh(spark, *inputs, log, f"outcomes_{run}", f"rejects_{run}", "waiting", **options).collect()
         return {r["day"]: tuple(r)[1:] for r in days}
 
     first = imported()
     assert {d: r[:2] for d, r in imported().items()} == {d: r[:2] for d, r in first.items()}
     assert all(r[2] == r[3] for r in first.values() if r[1] == 0)
+    touched = imported(touched_only=True)
+    assert {d: r[:2] for d, r in touched.items()} == {d: r[:2] for d, r in first.items() if r[1]}
     stored = read_log(spark, log)
     assert sum(r[0] for r in first.values()) == before.count()
     assert sum(r[0] + r[1] for r in first.values()) == stored.count() == stored.select("record_id").distinct().count()
