@@ -67,6 +67,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def checkpoint_in_order(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of `df`, which keeps its partitions and their order, as files don't."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    kept = df.checkpoint()
+    if (own := _OWN_FOLDERS.get()) is not None:
+        own.append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
+
+
 def store_bytes(spark: SparkSession, path: str, data: bytes) -> str:
     """Write one file through Hadoop's file system API, so that `path` may lie in any store
     that Spark reaches. Returns the full path."""

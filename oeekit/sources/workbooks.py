@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from oeekit.functions.columns import plain_number
 from oeekit.schema import WORKBOOK_CELL_SCHEMA
+from oeekit.sources.files import empty_files, plain_path
 
 
 def number_text(number: Column) -> Column:
@@ -168,14 +169,15 @@ WORKBOOK_GLOB = "*.[xX][lL][sS][xX]"
 
 
 def list_workbooks(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:
-    """The workbook files under `folder`, as (file) — listed without reading them."""
-    return (
+    """The workbook files under `folder`, those of 0 bytes included, as (file); none is read."""
+    filled = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select(F.col("path").alias("file"))
     )
+    return filled.union(empty_files(spark, folder, glob).select(plain_path(F.col("file"))))
 
 
 def read_workbook_cells(spark: SparkSession, folder: str, glob: str = WORKBOOK_GLOB) -> DataFrame:

@@ -12,8 +12,11 @@ Rows of the stored log carry its generation, which is part of every key. So when
 or merged under a running stream, sums start from nothing, and readers that name the log see only
 those of its newest generation, even before a new row has arrived.
 
-State grows with the number of grain keys. Where late rows may be dropped, a watermark on
-`created_at` would bound it; these jobs keep every row, as the analyses require.
+State grows with the number of grain keys, unless a job names how late rows may reach it
+(`stored_within`). Rows are then summed by the day on which the log stored them, too, and once that
+long has passed, a storage day's sums leave the state; readers add the storage days up. However
+far a row is back-dated, it counts. Only rows that reach the stream later than agreed, counted from
+their `created_at`, or that have none, don't.
 """
 
 from __future__ import annotations
@@ -33,15 +36,32 @@ from oeekit.sinks.store import GENERATION_COLUMN, log_generation
 from oeekit.streaming.state import read_latest, write_batch
 
 
+#: Day on which the log stored the rows of a sum.
+STORED_COLUMN = "stored_on"
+
+
 def _generation(log_stream: DataFrame) -> Column:
     """The generation of each row; streams of plain folders have only one."""
     known = GENERATION_COLUMN in log_stream.columns
     return F.col(GENERATION_COLUMN) if known else F.lit(0).alias(GENERATION_COLUMN)
 
 
-def _running_sums(log_stream: DataFrame) -> DataFrame:
+def _summed(log_stream: DataFrame, keys: list[str], stored_within: str | None, *sums: Column) -> DataFrame:
+    """Running sums per generation and key and, with `stored_within`, per storage day."""
+    if stored_within is None:
+        return log_stream.groupBy(_generation(log_stream), *keys).agg(*sums)
+    bounded = log_stream.withWatermark("created_at", stored_within)
+    stored = F.window("created_at", "1 day").alias(STORED_COLUMN)
+    by_day = bounded.groupBy(_generation(log_stream), stored, *keys).agg(*sums)
+    return by_day.withColumn(STORED_COLUMN, F.col(STORED_COLUMN)["start"])
+
+
+def _running_sums(log_stream: DataFrame, stored_within: str | None) -> DataFrame:
     # Per grain key, null keys included (whole-log totals count those rows too).
-    return log_stream.groupBy(_generation(log_stream), *GRAIN_KEYS).agg(
+    return _summed(
+        log_stream,
+        GRAIN_KEYS,
+        stored_within,
         F.sum(nz("downtime")).alias("downtime"),
         F.sum(nz("quantity")).alias("quantity"),
         F.sum(nz("scrap")).alias("scrap"),
@@ -56,11 +76,13 @@ def start_grain_refresh(
     trigger_available_now: bool = True,
     query_name: str | None = None,
     every: str = "1 minute",
+    stored_within: str | None = None,
 ) -> StreamingQuery:
     """Start keeping the grain key groups of a log stream current.
 
     `state_dir` holds the checkpoint (`checkpoint/`) and the upserted group sums
-    (`groups/`). Read results with `current_grain` or `current_kpis`.
+    (`groups/`). Read results with `current_grain` or `current_kpis`. `stored_within`, such as
+    "2 days", bounds the state; it can't change once the stream has begun.
     """
     groups_path = posixpath.join(state_dir, "groups")
 
@@ -68,7 +90,7 @@ def start_grain_refresh(
         write_batch(batch, groups_path, batch_id)
 
     writer = (
-        _running_sums(log_stream)
+        _running_sums(log_stream, stored_within)
         .writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(state_dir, "checkpoint"))
         .foreachBatch(upsert)
@@ -81,9 +103,12 @@ def start_grain_refresh(
 
 def _current(spark: SparkSession, path: str, keys: list[str], log_table: str | None) -> DataFrame | None:
     """The newest sums of each key in the log's generation or, without a log, the newest kept."""
-    kept = read_latest(spark, path, [GENERATION_COLUMN, *keys])
+    kept = read_latest(spark, path, [GENERATION_COLUMN, *keys], STORED_COLUMN)
     if kept is None:
         return None
+    if STORED_COLUMN in kept.columns:
+        sums = [c for c in kept.columns if c not in (GENERATION_COLUMN, STORED_COLUMN, *keys)]
+        kept = kept.groupBy(GENERATION_COLUMN, *keys).agg(*[F.sum(c).alias(c) for c in sums])
     newest = log_generation(spark, log_table) if log_table else kept.agg(F.max(GENERATION_COLUMN)).first()[0]
     return kept.where(F.col(GENERATION_COLUMN) == F.lit(newest)).drop(GENERATION_COLUMN)
 
@@ -116,16 +141,17 @@ def start_breach_refresh(
     log_stream: DataFrame,
     state_dir: str,
     trigger_available_now: bool = True,
+    stored_within: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping each day's total downtime current (late rows included)."""
+    """Start keeping each day's total downtime current (late rows included). `stored_within`
+    bounds the state as in `start_grain_refresh`."""
     days_path = posixpath.join(state_dir, "days")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, days_path, batch_id)
 
     writer = (
-        log_stream.groupBy(_generation(log_stream), "day")
-        .agg(F.sum(nz("downtime")).alias("downtime"))
+        _summed(log_stream, ["day"], stored_within, F.sum(nz("downtime")).alias("downtime"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", posixpath.join(state_dir, "checkpoint"))
         .foreachBatch(upsert)

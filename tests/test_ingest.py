@@ -160,6 +160,7 @@ def test_importing_workbook_files(spark, tmp_path):
         z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/sheet1.xml", sheet)
     (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")
+    (tmp_path / "no bytes.xlsx").write_bytes(b"")
     result = import_workbook_folder(spark, str(tmp_path))
     rows = result.rows.collect()
     assert len(rows) == 1
@@ -169,7 +170,19 @@ def test_importing_workbook_files(spark, tmp_path):
         3, serial_day, 12, 1200.0, 15.5, 0.0, "Non défini",
     )
     outcomes = {o["file"].rsplit("/", 1)[-1]: o["status"] for o in result.outcomes.collect()}
-    assert outcomes == {"book.xlsx": "imported", "broken.xlsx": "rejected"}
+    assert outcomes == {"book.xlsx": "imported", "broken.xlsx": "rejected", "no bytes.xlsx": "rejected"}
+
+
+def test_every_file_of_a_folder_has_an_outcome(spark, tmp_path):
+    from oeekit.plans.ingest import import_report_folder
+
+    # Made-up reports.
+    (tmp_path / "a b.csv").write_text("day,quantity,downtime,scrap\n2026-01-05,10,5,1\n")
+    (tmp_path / "no bytes.csv").write_text("")
+    outcomes = import_report_folder(spark, str(tmp_path)).outcomes.collect()
+    assert sorted((o["file"].rsplit("/", 1)[-1], o["status"]) for o in outcomes) == [
+        ("a%20b.csv", "imported"), ("no%20bytes.csv", "rejected"),
+    ]
 
 
 def _csv_cell(v):

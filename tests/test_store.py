@@ -16,6 +16,7 @@ from oeekit.operators.oee import oee_grain
 from oeekit.plans.ingest import import_csv_reports, store_entries, store_import
 from oeekit.plans.report import report_summary, write_period_report
 from oeekit.plans.scratch import materialize, scratch_job
+from oeekit.sinks import store
 from oeekit.sinks.claims import claim_numbers
 from oeekit.sinks.store import append_log, export_log_csv, log_generation, merge_log, read_log, truncate_log
 from oeekit.sources.tables import read_table
@@ -38,6 +39,21 @@ def test_csv_export_reads_back_exactly(spark, odd_tables):
         assert fh.readline().strip() == ",".join(log.columns)
 
 
+def test_large_export_is_sorted_in_parts(spark, small_tables, monkeypatch):
+    log = read_table(spark, small_tables, "production_log").repartition(5)
+    parts = []
+    keep = store.checkpoint_in_order
+    monkeypatch.setattr(store, "checkpoint_in_order", lambda df: parts.append(keep(df)) or parts[0])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        back = export_log_csv(log, os.path.join(tempfile.mkdtemp(prefix="export-"), "out"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts[0].rdd.getNumPartitions() > 1
+    expected = log.orderBy(F.col("day").desc(), F.col("record_id").asc()).select("record_id").collect()
+    assert back.select("record_id").collect() == expected
+
+
 def test_append_is_repeatable_and_truncate_empties(spark, small_tables):
     table = _table_name()
     lines = read_table(spark, small_tables, "report_lines")

@@ -52,6 +52,21 @@ def test_grain_and_kpis_follow_appends_and_restarts(spark, small_tables):
     assert _rows(current_kpis(spark, state)) == _rows(kpi_summary(log))
 
 
+def test_bounded_state_forgets_storage_days_but_no_row(spark, small_tables):
+    log = read_table(spark, small_tables, "production_log").where("created_at IS NOT NULL")
+    source = os.path.join(tempfile.mkdtemp(prefix="log-stream-"), "log")
+    grain, days = tempfile.mkdtemp(prefix="grain-state-"), tempfile.mkdtemp(prefix="day-state-")
+    held = []
+    for _ in _feed_in_parts(log, "created_at", source, 3):
+        stream = start_grain_refresh(stream_folder(spark, source, log.schema), grain, stored_within="1 day")
+        stream.awaitTermination()
+        held.append(stream.lastProgress["stateOperators"][0]["numRowsTotal"])
+        start_breach_refresh(stream_folder(spark, source, log.schema), days, stored_within="1 day").awaitTermination()
+    assert _rows(current_grain(spark, grain)) == _rows(oee_grain(log))
+    assert _rows(current_breach_days(spark, days)) == _rows(downtime_breach_days(log))
+    assert max(held) < oee_grain(log).count() / 10
+
+
 def test_replayed_input_counts_as_new_rows(spark, small_tables):
     # The same rows stored twice (a re-import) are counted twice, as in the batch grain.
     log = read_table(spark, small_tables, "production_log").limit(200)
