@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by spherical k-means cells and blocked cosine products.
 
 Equal vectors are one vector with a count. Each vector lives in the cell of its nearest centroid
-and visits every other cell that a linked vector could live in: two vectors of cosine c lie
-sqrt(2 - 2c) apart at most, so a vector can only be linked across the border between two cells
-when it is no further than that from the border. Hence a vector meets all its partners in its
-own cell and no link is lost at a border.
+and visits other cells close to it. Two vectors of cosine c lie sqrt(2 - 2c) apart at most, so
+when they are linked across the border between two cells, their distances to the border add up to
+no more than that, and one of them is at most half of it away. Hence it is enough that vectors visit
+cells within half that distance: of two linked vectors, one at least comes to the other's cell, and
+no link is lost at a border. Where both come, each counts the link in its own cell only.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,10 @@ def spherical_kmeans(vectors: np.ndarray, count: int, passes: int = 8, seed: int
 
 
 def _placed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
-    """(label, node, n, vector) to a row for each cell: label, cell, lives, node, n, vector."""
+    """(label, node, n, vector) to a row for each cell: label, cell, home, visits, node, n, vector.
+
+    The row in a vector's own cell, its home, lists all cells that it visits.
+    """
     between = np.linalg.norm(centroids[:, None] - centroids, axis=2)
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
     for batch in batches:
@@ -48,37 +53,52 @@ def _placed(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, least: flo
             part = batch.slice(at, 1024)
             near = unit_rows(matrix(part.column(3))) @ centroids.T
             home = near.argmax(1)
-            visits = near.max(1, keepdims=True) - near <= reach * between[home]
+            visits = near.max(1, keepdims=True) - near <= reach / 2 * between[home]
             row, cell = np.nonzero(visits)
             taken = part.take(pa.array(row))
-            columns = [taken.column(0), pa.array(cell), pa.array(cell == home[row]), *taken.columns[1:]]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "cell", "lives", "node", "n", "vector"])
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *visits.sum(1)]).astype(np.int32), cell)
+            own = lists.take(pa.array(row, mask=cell != home[row]))
+            columns = [taken.column(0), pa.array(cell), pa.array(home[row]), own, *taken.columns[1:]]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "cell", "home", "visits", "node", "n", "vector"])
 
 
 def _block_pairs(placed: DataFrame) -> DataFrame:
-    """Deals each cell out to parts: label, cell, part, asks, answers, node, n, vector.
+    """Deals each cell out to parts: label, cell, part, asks, answers, home, visits, node, n, vector.
 
     A part compares one block of the cell's residents, which ask, with one block of all that are
     there, which answer. So a part's size is bounded however large the cell is.
     """
-    lives = F.count(F.when(F.col("lives"), 1))
+    lives = F.count_if(F.col("home") == F.col("cell"))
     sizes = placed.groupBy("label", "cell").agg(
         F.ceil(lives / BLOCK).alias("asking"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("answering")
     )
     held = placed.join(sizes.where("asking > 0"), ["label", "cell"]).withColumns(
         {"ask": F.expr("pmod(xxhash64(node), asking)"), "answer": F.expr("pmod(xxhash64(node, 1), answering)")}
     )
-    asked = "IF(lives, transform(sequence(0, answering - 1), j -> ask * answering + j), array())"
+    asked = "IF(home = cell, transform(sequence(0, answering - 1), j -> ask * answering + j), array())"
     answered = "transform(sequence(0, asking - 1), i -> i * answering + answer)"
     dealt = held.withColumn("part", F.explode(F.expr(f"array_union({asked}, {answered})")))
-    asks, answers = F.expr("lives AND part div answering = ask"), F.expr("part % answering = answer")
-    return dealt.select("label", "cell", "part", asks.alias("asks"), answers.alias("answers"), "node", "n", "vector")
+    asks, answers = F.expr("home = cell AND part div answering = ask"), F.expr("part % answering = answer")
+    return dealt.select(
+        "label", "cell", "part", asks.alias("asks"), answers.alias("answers"), "home", "visits", "node", "n", "vector"
+    )
 
 
 def _compared(table: pa.Table, least: float) -> pa.Table:
-    """Vectors that ask against those that answer: (a, a, links) and links that connect (a, b, null)."""
+    """Vectors that ask against those that answer: (a, a, links) and links that connect (a, b, null).
+
+    A guest that answers gets the links with those that ask but don't visit its home.
+    """
     asks, answers = (np.flatnonzero(table[c].to_numpy()) for c in ("asks", "answers"))
-    nodes, n = table["node"].to_numpy(), table["n"].to_numpy()[answers]
+    nodes, counts, home = (table[c].to_numpy() for c in ("node", "n", "home"))
+    n, guests = counts[answers], np.flatnonzero(home[answers] != table["cell"][0].as_py())
+    homes, home_at = np.unique(home[answers[guests]], return_inverse=True)
+    visits = table["visits"].combine_chunks()
+    visitor, visited = pc.list_parent_indices(visits).to_numpy(), pc.list_flatten(visits).to_numpy()
+    known = np.isin(visited, homes)
+    meets = np.zeros((len(nodes), len(homes)), bool)
+    meets[visitor[known], np.searchsorted(homes, visited[known])] = True
+    guest_links = np.zeros(len(guests), np.int64)
     vectors = unit_rows(matrix(table["vector"].combine_chunks()))
     others, root = vectors[answers].T, np.arange(len(nodes))
     a, b, links = [], [], []
@@ -89,6 +109,9 @@ def _compared(table: pa.Table, least: float) -> pa.Table:
         a += nodes[rows].tolist()
         b += nodes[rows].tolist()
         links += (close @ n - own.any(1)).tolist()
+        asking, guest = np.nonzero(close[:, guests])
+        once = ~meets[rows[asking], home_at[guest]]
+        np.add.at(guest_links, guest[once], counts[rows[asking[once]]])
         for i, row in enumerate(rows):
             found = answers[close[i]]
             found = found[root[found] != root[row]]
@@ -98,6 +121,10 @@ def _compared(table: pa.Table, least: float) -> pa.Table:
                 a += [nodes[row]] * len(first)
                 b += nodes[found[first]].tolist()
                 links += [None] * len(first)
+    linked = np.flatnonzero(guest_links)
+    a += nodes[answers[guests[linked]]].tolist()
+    b += nodes[answers[guests[linked]]].tolist()
+    links += guest_links[linked].tolist()
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(links, pa.int64())})
 
 
@@ -123,7 +150,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     placed = materialize(
         nodes.select("label", "node", "n", "vector").mapInArrow(
             lambda b: _placed(b, centroids, least),
-            f"label {kind['label']}, cell bigint, lives boolean, node bigint, n bigint, vector {kind['vector']}",
+            f"label {kind['label']}, cell bigint, home bigint, visits array<bigint>, node bigint, n bigint, vector {kind['vector']}",
         ),
         "vector-cells",
     )

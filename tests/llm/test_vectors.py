@@ -26,7 +26,9 @@ def _usable(rows):
     return [r for r in rows if r.embedding and None not in r.embedding and np.isfinite(r.embedding).all() and any(r.embedding)]
 
 
-def test_links_equal_all_pairs(vectors):
+@pytest.mark.parametrize("cell", [near_vectors.CELL, 20])
+def test_links_equal_all_pairs(vectors, monkeypatch, cell):
+    monkeypatch.setattr(near_vectors, "CELL", cell)  # one cell, or 28 of them with links across their borders
     rows = vectors.collect()
     found = {r.vec_id: r for r in near_duplicate_vectors(vectors).collect()}
     assert len(found) == len(rows)
@@ -41,6 +43,16 @@ def test_links_equal_all_pairs(vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 950))
 
 
+def test_a_large_group_over_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 20)
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    x = np.repeat(1 + np.random.default_rng(6).normal(size=(500, 6)) * 0.12, [2] * 50 + [1] * 450, axis=0)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((x @ x.T >= 0.98).sum(1) - 1))
+
+
 def test_no_task_holds_a_whole_large_group(spark, monkeypatch):
     compared = near_vectors._compared
 
