@@ -1,9 +1,9 @@
 """Licence notices in documents, by a positional index of rare words.
 
 Each notice is a short text with a key phrase. A document is looked at for the notices whose
-key phrase it has the words of; the phrase's word that is rarest in the whole corpus gives the
-places where the notice may stand. There the key phrase must match word by word, and the share
-of the notice's other words at their relative positions gives the score.
+key phrase it has the words of. Each place of one of the two phrase words that are rarest in the
+whole corpus says where the phrase would begin; it may stand where both say the same. There it must
+match word by word, and the share of the notice's words at their relative positions gives the score.
 """
 
 from __future__ import annotations
@@ -80,17 +80,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         notices.select("phrase", F.posexplode("key").alias("key_word_at", "word"))
         .join(seen, "word")
         .groupBy("phrase")
-        .agg(F.max(F.struct("idf", F.col("key_word_at").alias("at"), "word")).alias("rare"))
+        .agg(F.sort_array(F.collect_set(F.struct("idf", F.col("key_word_at").alias("at"), "word")), asc=False).alias("rare"))
     )
     index = F.broadcast(notices.join(rarest, "phrase").select("label", "phrase", "notice", "key", "key_at", "rare"))
     present = read.where("words IS NOT NULL").select("row", "words", F.explode("known").alias("word"))
-    candidates = present.join(index, F.col("word") == F.col("rare.word"))
-    places = candidates.withColumn(
-        "at", F.explode(F.expr("filter(transform(words, (w, i) -> if(w = rare.word, i - rare.at, -1)), i -> i >= 0)"))
-    ).where("slice(words, at + 1, size(key)) = key")
-    aligned = F.expr("size(filter(transform(notice, (w, i) -> get(words, at - key_at + i) = w), same -> same))")
+    candidates = present.join(index, F.col("word") == F.col("rare")[0]["word"])
+    begins = "filter(transform(words, (w, i) -> if(w = get(rare, {0}).word, i - get(rare, {0}).at, -1)), i -> i >= 0)"
+    both = f"array_intersect({begins.format(0)}, {begins.format(1)})"
+    same = "size(filter(transform(notice, (w, i) -> get(words, at - key_at + i) = w), same -> same)) / size(notice)"
+    # Only places and shares leave the array functions, so a text isn't copied for each of its places.
+    places = f"transform(filter({both}, at -> slice(words, at + 1, size(key)) = key), at -> struct(at AS at, {same} AS share))"
     base = F.element_at(F.create_map(*(F.lit(x) for pair in BASE_PHRASES.items() for x in pair)), F.col("phrase"))
-    found = places.select("row", "label", "phrase", "at", base.alias("base"), (aligned / F.size("notice")).alias("share"))
+    found = candidates.select("row", "label", base.alias("base"), F.inline(F.expr(places)))
     base_at = F.when(F.col("base").isNotNull(), F.col("at").cast("bigint"))
     joined = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")
     matched = found.groupBy("row").agg(

@@ -65,6 +65,31 @@ def test_licences_equal_a_word_scan(odd_docs):
         assert (r[1].first_word, r[1].last_word) == ((min(starts), max(starts)) if starts else (None, None))
 
 
+def test_licence_labels_and_scores(spark):
+    # Made-up notices.
+    texts = {
+        1: "Released under the MIT License.",
+        2: "see: the mit license, and the MIT-License",
+        3: "licensed under the Apache License, version 2.0; docs are licensed under CC BY-SA 4.0",
+        4: "mit has a license; a license by mit",
+        5: "GNU Lesser General Public License",
+        6: "released under the MIT License " * 3000,
+        7: None,
+    }
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: (r.n_base, r.base_labels, r.labels) for i, r in found.items()} == {
+        1: (1, "mit", "mit"),
+        2: (2, "mit", "mit"),
+        3: (1, "apache", "apache,apache-2,cc-by-sa"),
+        4: (0, "", ""),
+        5: (1, "gpl", "gpl,lgpl"),
+        6: (3000, "mit", "mit"),
+        7: (0, "", ""),
+    }
+    assert [found[i].score for i in range(1, 8)] == [1.0, 0.6, 1.0, 0.0, 1.0, 1.0, 0.0]
+    assert (found[6].first_word, found[6].last_word) == (3, 14998)
+
+
 def test_mix_takes_whole_words_near_the_targets(odd_docs):
     count = lambda df: sum(len((r.text or "").split()) for r in df.collect())
     mixed = mix_sources(odd_docs)
