@@ -16,8 +16,8 @@ from oeekit.plans.scratch import materialize
 from oeekit.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
-#: Most words in a block, rows whose sizes one task adds up in order, blocks in a shard, slots made at once.
-BLOCK_WORDS, RUN_ROWS, SHARD_BLOCKS, SLOT_RUN = 64, 5_000, 65_536, 10_000
+#: Most words in a block, rows whose sizes one task adds up in order, blocks in a shard, slots made at once and by a task.
+BLOCK_WORDS, RUN_ROWS, SHARD_BLOCKS, SLOT_RUN, TASK_SLOTS = 64, 5_000, 65_536, 10_000, 250_000
 #: Rounds of the permutation that names each slot's block.
 ROUNDS = 12
 
@@ -80,7 +80,8 @@ def mixed_words(sized: DataFrame, most: int = 3) -> DataFrame:
     )
     parts = (
         pieces.select("row", "place", "block", (first - F.col("start")).alias("first"), (end - first).alias("words"))
-        .join(taken, ["place", "block"])
+        # The slots grow with the corpus, but Spark expects them to be as few as the sources and would broadcast them.
+        .join(taken.hint("merge"), ["place", "block"])
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("first", "words", "times", "shards"))).alias("parts"))
     )
@@ -97,12 +98,13 @@ def mixture_slots(targets: DataFrame, most: int = 3) -> DataFrame:
     blocks = F.ceil(F.col("source_size") / F.col("width"))
     wanted = F.least(most * F.col("blocks"), F.round(F.col("target") * F.col("blocks") / F.col("source_size")))
     sized = targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("slots", wanted.cast("bigint"))
-    shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / SHARD_BLOCKS)
-    runs = sized.withColumn("shards", shards).where("slots > 0").withColumn(
+    total = sized.agg(F.sum("slots")).first()[0] or 0
+    shards, tasks = max(1, -(-total // SHARD_BLOCKS)), max(1, -(-total // TASK_SLOTS))
+    runs = sized.withColumn("shards", F.lit(shards)).where("slots > 0").withColumn(
         "run", F.explode(F.expr(f"sequence(0, (slots - 1) div {SLOT_RUN})"))
     )
     last = f"least(slots, (run + 1) * {SLOT_RUN}) - 1"
-    slots = runs.repartition("place", "run").withColumn("slot", F.explode(F.expr(f"sequence(run * {SLOT_RUN}, {last})")))
+    slots = runs.repartition(tasks, "place", "run").withColumn("slot", F.explode(F.expr(f"sequence(run * {SLOT_RUN}, {last})")))
     partner = "pmod(pmod(xxhash64(place, r), blocks) - x, blocks)"
     swapped = f"if(xxhash64(place, r, greatest(x, {partner})) % 2 = 0, x, {partner})"
     block = F.expr(f"aggregate(sequence(1, {ROUNDS}), slot % blocks, (x, r) -> {swapped})")
@@ -128,7 +130,8 @@ def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "sour
     used = copies.withColumn("used", F.expr("filter(parts, p -> p.times >= copy)"))
     full = F.expr("aggregate(used, 0L, (n, p) -> n + p.words) = size")
     words = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
-    cut = used.select("row", "used", full.alias("whole")).join(held.drop("key"), "row").withColumn("words", F.when(~F.col("whole"), words))
+    cut = used.select("row", "used", full.alias("whole")).join(held.drop("key"), "row")
+    cut = cut.withColumn("words", F.when(~F.col("whole"), words))
     # The outer array binds the split text, which would be split again for each part otherwise.
     parts = "flatten(transform(used, p -> slice(split, int(p.first + 1), int(p.words))))"
     piece = F.expr(f"transform(array(words), split -> array_join({parts}, ''))[0]")

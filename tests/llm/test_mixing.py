@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from oeekit.llm.mixing import mix_sources, mixed_sources, mixture_slots
+from oeekit.llm.mixing import TASK_SLOTS, mix_sources, mixed_sources, mixture_slots
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -68,3 +68,18 @@ def test_slots_use_each_block_before_one_again(spark):
     for place, blocks in ((0, 10_000), (1, 7)):
         times = [r["count"] for r in mixture_slots(sources).where(f"place = {place}").groupBy("block").count().collect()]
         assert len(times) == blocks and max(times) - min(times) <= 1
+
+
+def test_no_executor_or_driver_holds_all_slots(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for mix in (mixed_sources(spark, folder), mix_sources(docs)):
+        plan = mix._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"(\w+Join) \[place#\d+, block#", plan)) == {"SortMergeJoin"}
+
+
+def test_many_slots_are_made_by_several_tasks(spark):
+    blocks = 3 * TASK_SLOTS
+    source = (0, 64 * blocks, 64.0 * blocks, 64)
+    slots = mixture_slots(spark.createDataFrame([source], "place long, source_size long, target double, width long"))
+    sizes = [row["count"] for row in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == blocks and max(sizes) < blocks
