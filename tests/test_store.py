@@ -54,6 +54,22 @@ def test_large_export_is_sorted_in_parts(spark, small_tables, monkeypatch):
     assert back.select("record_id").collect() == expected
 
 
+def test_export_is_written_and_read_by_several_tasks(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(store, "PART_ROWS", 2)
+    log = read_table(spark, odd_tables, "production_log").orderBy("record_id").limit(25)
+    folders = [os.path.join(tempfile.mkdtemp(prefix="export-"), "out") for _ in range(2)]
+    back = export_log_csv(log, folders[0])
+    assert len(back.inputFiles()) > 1
+    monkeypatch.setattr(store, "_is_mounted", lambda *_: False)  # one task writes the file
+    export_log_csv(log, folders[1])
+    files = [[os.path.join(f, n) for n in os.listdir(f) if n.endswith(".csv")] for f in folders]
+    assert [len(f) for f in files] == [1, 1]
+    with open(files[0][0], "rb") as parallel, open(files[1][0], "rb") as single:
+        assert parallel.read() == single.read()
+    assert store.read_exported_csv(spark, folders[0]).collect() == back.collect()
+    assert export_log_csv(log.limit(0), folders[0] + "-empty").count() == 0
+
+
 def test_append_is_repeatable_and_truncate_empties(spark, small_tables):
     table = _table_name()
     lines = read_table(spark, small_tables, "report_lines")
