@@ -130,7 +130,7 @@ def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "sour
     used = copies.withColumn("used", F.expr("filter(parts, p -> p.times >= copy)"))
     full = F.expr("aggregate(used, 0L, (n, p) -> n + p.words) = size")
     words = F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0))
-    cut = used.select("row", "used", full.alias("whole")).join(held.drop("key"), "row")
+    cut = used.select("row", "used", full.alias("whole")).join(held.drop("key").hint("merge"), "row")
     cut = cut.withColumn("words", F.when(~F.col("whole"), words))
     # The outer array binds the split text, which would be split again for each part otherwise.
     parts = "flatten(transform(used, p -> slice(split, int(p.first + 1), int(p.words))))"

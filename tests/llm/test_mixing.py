@@ -77,6 +77,11 @@ def test_no_executor_or_driver_holds_all_slots(spark, folder):
         assert set(re.findall(r"(\w+Join) \[place#\d+, block#", plan)) == {"SortMergeJoin"}
 
 
+def test_texts_are_not_broadcast(spark, folder):
+    plan = mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan).group() == "SortMergeJoin"  # the last join, which adds the texts
+
+
 def test_many_slots_are_made_by_several_tasks(spark):
     blocks = 3 * TASK_SLOTS
     source = (0, 64 * blocks, 64.0 * blocks, 64)
