@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
 
 from oeekit.operators.corrections import later_imports
 from oeekit.plans.clean import build_clean_log
-from oeekit.plans.ingest import import_and_refresh
+from oeekit.plans.ingest import import_and_refresh, import_csv_reports, import_workbooks
+from oeekit.plans.scratch import materialize
+from oeekit.sinks import store
 from oeekit.sinks.store import ensure_log_table, load_batch, read_log
 from oeekit.sources.tables import read_table
 
@@ -40,6 +43,20 @@ def test_repeated_run_stores_everything_once(spark, small_tables):
     assert kept + spark.table(f"rejects_{run}").count() == entries
 
 
+def test_import_searches_headers_and_copies_rows_once(spark, small_tables, monkeypatch):
+    for imported, name in ((import_csv_reports, "report_lines"), (import_workbooks, "workbook_cells")):
+        outcomes = imported(read_table(spark, small_tables, name)).outcomes
+        assert not [f for f in outcomes.inputFiles() if "-records/" in f]
+    copies = []
+    monkeypatch.setattr(store, "materialize", lambda rows, purpose: copies.append(purpose) or materialize(rows, purpose))
+    table = f"log_{uuid.uuid4().hex[:8]}"
+    start = dt.datetime.now()
+    rows = read_table(spark, small_tables, "production_log")
+    assert store.append_log(spark, rows, table, "once") == rows.count() and copies == ["appended-rows"]
+    [stored] = read_log(spark, table).select("created_at").distinct().collect()
+    assert start <= stored.created_at <= dt.datetime.now()
+
+
 def test_cleaning_a_clean_log_changes_nothing(spark, odd_tables):
     run = uuid.uuid4().hex[:8]
     log, catalogue = (read_table(spark, odd_tables, n) for n in ("production_log", "fault_codes"))
